@@ -124,7 +124,7 @@ def _seconds_text(t: Column) -> Column:
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
     )
     # The cast writes years past 9999 with a sign, which shifts the positions.
-    return F.when(F.year(t).between(0, 9999), fast).otherwise(slow)
+    return F.when(F.year(t).between(0, 9999), fast).when(t.isNotNull(), slow)
 
 
 def bucket_text(t: Column, width_seconds: int = MINUTE_SECONDS) -> Column:

@@ -96,8 +96,11 @@ def late_counts(spark: SparkSession, log: IncrementLog) -> DataFrame:
 
 
 def _window_rows(messages: DataFrame, delay: str) -> DataFrame:
-    marked = messages.withWatermark("publish_ts", delay).where(F.col("batch_id").isNotNull())
-    e = ev.events(marked)
+    # No filter may precede the aggregation: the optimizer pushes filters that
+    # do not touch publish_ts below the watermark, which would hide the
+    # end-of-input marker from it. The marker has no value, so it only forms
+    # a zero-count group with null keys that the final read ignores.
+    e = ev.events(messages.withWatermark("publish_ts", delay))
     return e.groupBy(
         F.window("publish_ts", FLUSH_INTERVAL).alias("window"),
         "batch_id",
@@ -166,7 +169,7 @@ def arrival_window_stream(
 def window_counts(rows: DataFrame) -> DataFrame:
     """Final window counts from the emitted per-attempt rows, first attempts only."""
     first = FirstAttempts.of(rows)
-    counted = rows.where(F.col("type").isNotNull())
+    counted = rows.where(F.col("type").isNotNull() & F.col("batch_id").isNotNull())
     out = first.counts(counted, ["window", "bucket", "type"], {"event_count": (F.col("event_count"), "sum")})
     return out.select(
         F.col("window.start").alias("window_start"),
