@@ -56,17 +56,23 @@ def _maybe_structured(text: Column) -> Column:
 
 
 def _scalar_kind(kind: Column) -> Column:
-    return (kind == "STRING") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-        "DECIMAL"
-    )
+    return kind.isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
 
+def resolve_field(text: Column, kinds: Column, name: str) -> Column:
+    """Keep a decoded field unless it came from a boolean, object or array.
 
-def resolve_field(text: Column, value: Column, name: str) -> Column:
-    """Keep a decoded field unless it came from a boolean, object or array."""
-    kind = F.schema_of_variant(F.from_json(value, KIND_SCHEMA, JSON_OPTIONS).getField(name))
+    ``kinds`` is the second parse into ``VARIANT`` fields, present only on
+    rows where some field could be structured.
+    """
+    kind = F.schema_of_variant(kinds.getField(name))
     return F.when(~_maybe_structured(text) | F.coalesce(_scalar_kind(kind), F.lit(False)), text)
 
 
+# JSON white space only: such a value holds no object.
+_BLANK = r"^[ \t\n\r]*\z"
+
+
 def with_event_fields(df, value_col: str = "value", timestamp_alias: str = "timestamp_text"):
     """Add ``id``, ``<timestamp_alias>``, ``type`` and ``json_object`` decoded from ``value_col``.
 
@@ -79,15 +85,21 @@ def with_event_fields(df, value_col: str = "value", timestamp_alias: str = "time
     parsed = F.array(decode_text(F.col(value_col)))
     raw = df.select("*", F.inline_outer(parsed).alias(*raw_names, "_raw_bad"))
     value = F.col(value_col)
+    suspicious = F.lit(False)
+    for n in raw_names:
+        suspicious = suspicious | F.coalesce(_maybe_structured(F.col(n)), F.lit(False))
+    raw = raw.withColumn("_kinds", F.when(suspicious, F.from_json(value, KIND_SCHEMA, JSON_OPTIONS)))
     names = {"id": "id", "timestamp": timestamp_alias, "type": "type"}
     is_object = value.isNotNull() & F.col("_raw_bad").isNull() & (
         F.col("_raw_id").isNotNull()
         | F.col("_raw_timestamp").isNotNull()
         | F.col("_raw_type").isNotNull()
-        | F.from_json(value, TEXT_SCHEMA, JSON_OPTIONS).isNotNull()
+        | ~value.rlike(_BLANK)
     )
-    return raw.select(
-        *df.columns,
-        *[resolve_field(F.col(f"_raw_{n}"), value, n).alias(names[n]) for n in EVENT_FIELDS],
+    resolved = F.struct(
+        *[resolve_field(F.col(f"_raw_{n}"), F.col("_kinds"), n).alias(names[n]) for n in EVENT_FIELDS],
         is_object.alias("json_object"),
     )
+    # A second inline keeps the resolution in one projection instead of
+    # copies in every filter pushed below it.
+    return raw.select(*df.columns, F.inline(F.array(resolved)))

@@ -19,7 +19,6 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 
 _MICROS = 1_000_000
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Documented payload format: yyyy-MM-ddTHH:mm:ss with an optional fraction of
 # 1 to 6 digits and nothing else. \z anchors at the very end, so a trailing
@@ -75,24 +74,51 @@ def legacy_event_time(text: Column) -> Column:
     def part(i: int) -> Column:
         return parts.getItem(i).try_cast("bigint")
 
-    t = F.try_make_timestamp_ntz(part(0).cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    t = F.timestamp_add("MONTH", part(1) - 1, t)
-    t = F.timestamp_add("DAY", part(2) - 1, t)
-    t = F.timestamp_add("HOUR", part(3), t)
-    t = F.timestamp_add("MINUTE", part(4), t)
-    t = F.timestamp_add("SECOND", part(5), t)
-    t = F.timestamp_add("MILLISECOND", part(6), t)
-    return F.when(prefix != "", t)
+    day = F.date_add(F.add_months(F.make_date(part(0).cast("int"), F.lit(1), F.lit(1)), (part(1) - 1).cast("int")), (part(2) - 1).cast("int"))
+    micros = (
+        F.unix_date(day).cast("bigint") * _DAY_MICROS
+        + part(3) * 3_600_000_000
+        + part(4) * 60_000_000
+        + part(5) * _MICROS
+        + part(6) * 1000
+    )
+    return F.when(prefix != "", ntz_from_micros(micros))
+
+
+# Date arithmetic, field extraction, unix_date and make_timestamp_ntz are the
+# zone-free primitives; timestampadd and timestampdiff are not, even on
+# TIMESTAMP_NTZ, so all time arithmetic below goes through fields.
+_DAY_MICROS = 86_400 * _MICROS
+
+
+def _div(a: Column, b: int) -> Column:
+    """Exact floor division of a bigint by a positive constant."""
+    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
 
 
 def ntz_micros(t: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock time (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), t)
+    return (
+        F.unix_date(F.to_date(t)).cast("bigint") * _DAY_MICROS
+        + F.hour(t).cast("bigint") * 3_600_000_000
+        + F.minute(t).cast("bigint") * 60_000_000
+        + (F.extract(F.lit("SECOND"), t) * _MICROS).cast("bigint")
+    )
 
 
 def ntz_from_micros(micros: Column) -> Column:
     """Inverse of :func:`ntz_micros`."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
+    day = F.date_from_unix_date(_div(micros, _DAY_MICROS).cast("int"))
+    of_day = F.pmod(micros, F.lit(_DAY_MICROS))
+    seconds = F.pmod(of_day, F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(_MICROS)
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        _div(of_day, 3_600_000_000).cast("int"),
+        F.pmod(_div(of_day, 60_000_000), F.lit(60)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
 
 
 def utc_wall_clock(ts: Column) -> Column:
@@ -115,14 +141,20 @@ def floor_instant(ts: Column, width_seconds: int = MINUTE_SECONDS) -> Column:
     return F.timestamp_micros(floor_micros(F.unix_micros(ts), width_seconds))
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def _date_text(t: Column) -> Column:
+    """``yyyy-MM-dd``, with at least four year digits."""
+    return F.format_string("%04d-%02d-%02d", F.year(t), F.month(t), F.dayofmonth(t))
+
+
 def _seconds_text(t: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` of a wall-clock time, zone-free."""
     s = t.cast("string")
     fast = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 8))
-    slow = F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02d",
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
-    )
+    slow = F.concat(_date_text(t), F.lit("T"), _two(F.hour(t)), F.lit(":"), _two(F.minute(t)), F.lit(":"), _two(F.second(t)))
     # The cast writes years past 9999 with a sign, which shifts the positions.
     return F.when(F.year(t).between(0, 9999), fast).when(t.isNotNull(), slow)
 
@@ -132,7 +164,27 @@ def bucket_text(t: Column, width_seconds: int = MINUTE_SECONDS) -> Column:
 
     With the default one-minute width this is the store's bucket text, e.g.
     ``2015-06-05T12:54:00.000``: 23 characters, no zone, sorting in time order.
+    Widths that divide a day keep the date and floor the time of day; the
+    one-minute bucket is a slice of the zone-free text of the time.
     """
+    if width_seconds == MINUTE_SECONDS:
+        s = t.cast("string")
+        fast = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 5), F.lit(":00.000"))
+        slow = F.concat(_date_text(t), F.lit("T"), _two(F.hour(t)), F.lit(":"), _two(F.minute(t)), F.lit(":00.000"))
+        return F.when(F.year(t).between(0, 9999), fast).when(t.isNotNull(), slow)
+    if DAY_SECONDS % width_seconds == 0:
+        of_day = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+        floored = of_day - F.pmod(of_day, F.lit(width_seconds))
+        return F.concat(
+            _date_text(t),
+            F.lit("T"),
+            _two(F.floor(floored / 3600)),
+            F.lit(":"),
+            _two(F.pmod(F.floor(floored / 60), F.lit(60))),
+            F.lit(":"),
+            _two(F.pmod(floored, F.lit(60))),
+            F.lit(".000"),
+        )
     return F.concat(_seconds_text(floor_ntz(t, width_seconds)), F.lit(".000"))
 
 
@@ -140,6 +192,16 @@ def minute_bucket(t: Column) -> Column:
     return bucket_text(t, MINUTE_SECONDS)
 
 
+def minute_index(t: Column) -> Column:
+    """Minutes from 1970-01-01 00:00 to a wall-clock time, floored (zone-free)."""
+    return F.unix_date(F.to_date(t)).cast("bigint") * 1440 + F.hour(t) * 60 + F.minute(t)
+
+
+def instant_minute_index(ts: Column) -> Column:
+    """Minutes from the epoch to an instant, floored; UTC minutes."""
+    return _div(F.unix_micros(ts), 60_000_000)
+
+
 def utc_stamp_text(ts: Column) -> Column:
     """An instant as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, milliseconds truncated."""
     micros = F.unix_micros(ts)

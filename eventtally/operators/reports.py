@@ -17,14 +17,6 @@ QUANTILE_ACCURACY = 10_000
 LATE_REPORT_SECONDS = 600
 
 
-def _minute_index_instant(ts):
-    return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
-
-
-def _minute_index_ntz(t):
-    return F.floor(times.ntz_micros(t) / F.lit(60_000_000))
-
-
 def batch_flush_summary(messages: DataFrame, flushes: DataFrame) -> DataFrame:
     """One row per (batch_id, attempt) in either table, with its clock, rows,
     valid and malformed rows, distinct keys, and whether it counts."""
@@ -63,7 +55,7 @@ def arrival_minute_summary(messages: DataFrame) -> DataFrame:
     events whose payload minute is earlier than the arrival minute."""
     c = EventCounts(messages)
     e = c.events().withColumn("arrival_minute", times.floor_instant(F.col("publish_ts")))
-    late = F.col("valid") & (_minute_index_ntz(F.col("event_time")) < _minute_index_instant(F.col("publish_ts")))
+    late = F.col("valid") & (times.minute_index(F.col("event_time")) < times.instant_minute_index(F.col("publish_ts")))
     out = c.first.counts(
         e,
         ["arrival_minute"],

@@ -46,10 +46,7 @@ def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int
     UTC) is after their payload minute.
     """
     e = ev.events(messages, mode, width_seconds)
-    late = F.col("valid") & (
-        F.floor(times.ntz_micros(F.col("event_time")) / F.lit(60_000_000))
-        < F.floor(F.unix_micros(F.col("publish_ts")) / F.lit(60_000_000))
-    )
+    late = F.col("valid") & (times.minute_index(F.col("event_time")) < times.instant_minute_index(F.col("publish_ts")))
     return e.groupBy(
         "batch_id",
         "attempt",

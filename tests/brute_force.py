@@ -164,9 +164,12 @@ class Model:
         return Counter((b, ty) for b, ty, _ in self.bucket_events(mode, width))
 
     def per_message(self):
+        """Each message's copy with the smallest (attempt, batch_id)."""
         seen = {}
         for r in self.messages:
-            seen.setdefault(r["message_id"], r)
+            cur = seen.get(r["message_id"])
+            if cur is None or (r["attempt"], r["batch_id"]) < (cur["attempt"], cur["batch_id"]):
+                seen[r["message_id"]] = r
         return seen
 
     def reason(self, r):
