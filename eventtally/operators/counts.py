@@ -20,7 +20,10 @@ from eventtally.functions import times
 from eventtally.operators import events as ev
 from eventtally.operators.deliveries import BROADCAST_ROW_LIMIT, FirstAttempts
 
-ONE = (F.lit(1), "sum")
+
+def _one() -> tuple[Column, str]:
+    """Count rows: sum 1 per row."""
+    return (F.lit(1), "sum")
 
 
 class EventCounts:
@@ -51,7 +54,7 @@ class EventCounts:
 
     def count(self, rows: DataFrame, keys: list[str], measures: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
         """Aggregate first-attempt ``rows`` by ``keys``; ``event_count`` counts rows."""
-        m = {"event_count": ONE}
+        m = {"event_count": _one()}
         m.update(measures or {})
         return self.first.counts(rows, keys, m)
 
