@@ -59,22 +59,24 @@ def iso_event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN) & (seconds < 60), made)
 
 
-def legacy_event_time(text: Column) -> Column:
-    """Parse timestamp text the way the original job's lenient parser did.
-
-    The text must start with Y-M-DTh:m:s.F (see ``LEGACY_TIMESTAMP_PATTERN``).
-    The result is 1 January of Y plus M-1 months, D-1 days, h hours, m
-    minutes, s seconds and F milliseconds, where the fraction digits F are
-    read as a whole number of milliseconds. Out-of-range fields roll over and
-    trailing text is ignored. So ``12:54:43.064528`` becomes 12:55:47.528.
-    """
+def legacy_parts(text: Column) -> Column:
+    """The seven digit fields the legacy reading takes from the text, as an
+    array of strings, or null when the text does not start with them."""
     prefix = F.regexp_extract(text, LEGACY_TIMESTAMP_PATTERN, 0)
-    parts = F.split(prefix, "[-T:.]")
+    return F.when(prefix != "", F.split(prefix, "[-T:.]"))
+
+
+def legacy_time_from_parts(parts: Column) -> Column:
+    """The legacy time from :func:`legacy_parts`: 1 January of year Y plus
+    M-1 months, D-1 days, h hours, m minutes, s seconds and F milliseconds."""
 
     def part(i: int) -> Column:
         return parts.getItem(i).try_cast("bigint")
 
-    day = F.date_add(F.add_months(F.make_date(part(0).cast("int"), F.lit(1), F.lit(1)), (part(1) - 1).cast("int")), (part(2) - 1).cast("int"))
+    day = F.date_add(
+        F.add_months(F.make_date(part(0).cast("int"), F.lit(1), F.lit(1)), (part(1) - 1).cast("int")),
+        (part(2) - 1).cast("int"),
+    )
     micros = (
         F.unix_date(day).cast("bigint") * _DAY_MICROS
         + part(3) * 3_600_000_000
@@ -82,7 +84,32 @@ def legacy_event_time(text: Column) -> Column:
         + part(5) * _MICROS
         + part(6) * 1000
     )
-    return F.when(prefix != "", ntz_from_micros(micros))
+    return ntz_from_micros(micros)
+
+
+def legacy_event_time(text: Column) -> Column:
+    """Parse timestamp text the way the original job's lenient parser did.
+
+    The text must start with Y-M-DTh:m:s.F (see ``LEGACY_TIMESTAMP_PATTERN``).
+    The result is 1 January of Y plus M-1 months, D-1 days, h hours, m
+    minutes, s seconds and F milliseconds, where the fraction digits F are
+    read as a whole number of milliseconds. Out-of-range fields roll over and
+    trailing text is ignored. So ``12:54:43.064528`` becomes 12:55:47.528.
+
+    For large tables prefer :func:`with_legacy_time`, which evaluates the
+    pattern once per row.
+    """
+    return legacy_time_from_parts(legacy_parts(text))
+
+
+def with_legacy_time(df, text_col: str, name: str):
+    """Add the legacy reading of ``text_col`` as ``name``, matching the pattern
+    once per row: the fields are a column of their own, which the optimizer
+    does not copy into each use."""
+    tmp = f"_{name}_parts"
+    return df.withColumn(tmp, legacy_parts(F.col(text_col))).withColumn(
+        name, legacy_time_from_parts(F.col(tmp))
+    ).drop(tmp)
 
 
 # Date arithmetic, field extraction, unix_date and make_timestamp_ntz are the
@@ -205,9 +232,28 @@ def instant_minute_index(ts: Column) -> Column:
 def utc_stamp_text(ts: Column) -> Column:
     """An instant as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, milliseconds truncated."""
     micros = F.unix_micros(ts)
-    millis = F.floor(F.pmod(micros, F.lit(_MICROS)) / 1000).cast("int")
-    wall = ntz_from_micros(floor_micros(micros, 1))
-    return F.concat(_seconds_text(wall), F.lit("."), F.lpad(millis.cast("string"), 3, "0"), F.lit("Z"))
+    day = F.date_from_unix_date(_div(micros, _DAY_MICROS).cast("int"))
+    of_day = F.pmod(micros, F.lit(_DAY_MICROS))
+    return F.concat(
+        F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day)),
+        F.lit("T"),
+        _two(_div(of_day, 3_600_000_000)),
+        F.lit(":"),
+        _two(F.pmod(_div(of_day, 60_000_000), F.lit(60))),
+        F.lit(":"),
+        _two(F.pmod(_div(of_day, _MICROS), F.lit(60))),
+        F.lit("."),
+        F.lpad(F.pmod(_div(of_day, 1000), F.lit(1000)).cast("string"), 3, "0"),
+        F.lit("Z"),
+    )
+
+
+def six_digit_text(t: Column) -> Column:
+    """A wall-clock time as ``yyyy-MM-ddTHH:mm:ss.ffffff``, always six digits."""
+    s = t.cast("string")
+    whole = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 8))
+    micros = F.pmod((F.extract(F.lit("SECOND"), t) * _MICROS).cast("bigint"), F.lit(_MICROS))
+    return F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
 
 
 def truncate_to_millis(ts: Column) -> Column:

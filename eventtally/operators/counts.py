@@ -83,22 +83,15 @@ def mode_comparison(messages: DataFrame) -> DataFrame:
     """
     c = EventCounts(messages)
     decoded = ev.decode(messages).where(F.col("id").isNotNull() & F.col("type").isNotNull())
+    decoded = ev.with_event_time(ev.with_event_time(decoded, ev.ISO, "_iso"), ev.LEGACY, "_legacy")
     both = decoded.select(
         "batch_id",
         "attempt",
         "type",
         F.inline(
             F.array(
-                F.struct(
-                    times.minute_bucket(times.iso_event_time(F.col("timestamp_text"))).alias("bucket"),
-                    F.lit(1).alias("iso"),
-                    F.lit(0).alias("legacy"),
-                ),
-                F.struct(
-                    times.minute_bucket(times.legacy_event_time(F.col("timestamp_text"))).alias("bucket"),
-                    F.lit(0).alias("iso"),
-                    F.lit(1).alias("legacy"),
-                ),
+                F.struct(times.minute_bucket(F.col("_iso")).alias("bucket"), F.lit(1).alias("iso"), F.lit(0).alias("legacy")),
+                F.struct(times.minute_bucket(F.col("_legacy")).alias("bucket"), F.lit(0).alias("iso"), F.lit(1).alias("legacy")),
             )
         ),
     ).where(F.col("bucket").isNotNull())

@@ -45,6 +45,8 @@ def event_time(text: Column, mode: str = ISO) -> Column:
 
 
 def with_event_time(decoded: DataFrame, mode: str = ISO, name: str = "event_time") -> DataFrame:
+    if mode == LEGACY:
+        return times.with_legacy_time(decoded, "timestamp_text", name)
     return decoded.withColumn(name, event_time(F.col("timestamp_text"), mode))
 
 

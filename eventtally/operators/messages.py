@@ -45,17 +45,19 @@ def iso_times(messages: DataFrame) -> DataFrame:
 def legacy_times(messages: DataFrame) -> DataFrame:
     """message_id, timestamp_text, legacy_time (legacy reading, else null)."""
     d = ev.decode(messages).select("message_id", "attempt", "batch_id", "timestamp_text")
-    return _distinct(d.withColumn("legacy_time", times.legacy_event_time(F.col("timestamp_text"))))
+    return _distinct(ev.with_event_time(d, ev.LEGACY, "legacy_time"))
 
 
 def buckets(messages: DataFrame) -> DataFrame:
     """message_id, bucket (iso), legacy_bucket; messages with neither are left out."""
-    d = ev.decode(messages).select(
+    d = ev.decode(messages).select("message_id", "attempt", "batch_id", "timestamp_text")
+    d = ev.with_event_time(ev.with_event_time(d, ev.ISO, "_iso"), ev.LEGACY, "_legacy")
+    d = d.select(
         "message_id",
         "attempt",
         "batch_id",
-        times.minute_bucket(times.iso_event_time(F.col("timestamp_text"))).alias("bucket"),
-        times.minute_bucket(times.legacy_event_time(F.col("timestamp_text"))).alias("legacy_bucket"),
+        times.minute_bucket(F.col("_iso")).alias("bucket"),
+        times.minute_bucket(F.col("_legacy")).alias("legacy_bucket"),
     )
     return _distinct(d).where(F.col("bucket").isNotNull() | F.col("legacy_bucket").isNotNull())
 
@@ -89,12 +91,7 @@ def moved_by_legacy(messages: DataFrame) -> DataFrame:
     """
     d = _distinct(ev.decode(messages).select("message_id", "attempt", "batch_id", "id", "type", "timestamp_text"))
     d = d.where(F.col("id").isNotNull() & F.col("type").isNotNull())
-    d = d.select(
-        "message_id",
-        "type",
-        times.iso_event_time(F.col("timestamp_text")).alias("_iso"),
-        times.legacy_event_time(F.col("timestamp_text")).alias("_legacy"),
-    )
+    d = ev.with_event_time(ev.with_event_time(d, ev.ISO, "_iso"), ev.LEGACY, "_legacy")
     d = d.select(
         "message_id",
         "type",
@@ -105,17 +102,6 @@ def moved_by_legacy(messages: DataFrame) -> DataFrame:
     return d.where(F.col("bucket").isNotNull() & F.col("legacy_bucket").isNotNull() & (F.col("bucket") != F.col("legacy_bucket")))
 
 
-def six_digit_time_text(t) -> F.Column:
-    """A wall-clock time as ``yyyy-MM-ddTHH:mm:ss.ffffff``, always six digits."""
-    micros = F.pmod(times.ntz_micros(t), F.lit(1_000_000))
-    whole = times.floor_ntz(t, 1)
-    return F.concat(
-        F.substring(times.bucket_text(whole, 1), 1, 19),
-        F.lit("."),
-        F.lpad(micros.cast("string"), 6, "0"),
-    )
-
-
 def canonical_json(messages: DataFrame) -> DataFrame:
     """message_id and a canonical JSON value for every valid message.
 
@@ -129,7 +115,7 @@ def canonical_json(messages: DataFrame) -> DataFrame:
         F.to_json(
             F.struct(
                 F.col("id").alias("id"),
-                six_digit_time_text(F.col("event_time")).alias("timestamp"),
+                times.six_digit_text(F.col("event_time")).alias("timestamp"),
                 F.col("type").alias("type"),
             )
         ).alias("value"),

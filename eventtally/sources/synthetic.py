@@ -15,8 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.functions.times import utc_wall_clock
-from eventtally.operators.messages import six_digit_time_text
+from eventtally.functions.times import six_digit_text, utc_wall_clock
 
 # The event types the generator draws from, equally likely.
 COLOURS = ("Red", "Orange", "Yellow", "Green", "Blue")
@@ -36,20 +35,22 @@ def _uuid_text(h: Column) -> Column:
     )
 
 
-def _event_value(n: Column, at: Column, seed: int) -> Column:
+def _event_value(n: Column, wall: Column, seed: int) -> Column:
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), n.cast("string")))
     colour = F.element_at(F.array(*[F.lit(c) for c in COLOURS]), (F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint"), F.lit(len(COLOURS))) + 1).cast("int"))
-    wall = six_digit_time_text(utc_wall_clock(at))
+    wall = six_digit_text(wall)
     return F.to_json(F.struct(_uuid_text(h).alias("id"), wall.alias("timestamp"), colour.alias("type")))
 
 
 def _messages(rows: DataFrame, n: Column, at: Column, seed: int) -> DataFrame:
-    return rows.select(
-        n.cast("bigint").alias("message_id"),
-        F.floor(n / F.lit(ROWS_PER_BATCH)).cast("bigint").alias("batch_id"),
+    stamped = rows.select(n.cast("bigint").alias("_n"), at.alias("publish_ts"))
+    stamped = stamped.withColumn("_wall", utc_wall_clock(F.col("publish_ts")))
+    return stamped.select(
+        F.col("_n").alias("message_id"),
+        F.floor(F.col("_n") / F.lit(ROWS_PER_BATCH)).cast("bigint").alias("batch_id"),
         F.lit(1).cast("int").alias("attempt"),
-        at.alias("publish_ts"),
-        _event_value(n, at, seed).alias("value"),
+        "publish_ts",
+        _event_value(F.col("_n"), F.col("_wall"), seed).alias("value"),
     )
 
 
