@@ -66,9 +66,10 @@ def legacy_parts(text: Column) -> Column:
     return F.when(prefix != "", F.split(prefix, "[-T:.]"))
 
 
-def legacy_time_from_parts(parts: Column) -> Column:
-    """The legacy time from :func:`legacy_parts`: 1 January of year Y plus
-    M-1 months, D-1 days, h hours, m minutes, s seconds and F milliseconds."""
+def legacy_micros(parts: Column) -> Column:
+    """Microseconds since 1970-01-01 of the legacy reading of :func:`legacy_parts`:
+    1 January of year Y plus M-1 months, D-1 days, h hours, m minutes,
+    s seconds and F milliseconds."""
 
     def part(i: int) -> Column:
         return parts.getItem(i).try_cast("bigint")
@@ -77,14 +78,18 @@ def legacy_time_from_parts(parts: Column) -> Column:
         F.add_months(F.make_date(part(0).cast("int"), F.lit(1), F.lit(1)), (part(1) - 1).cast("int")),
         (part(2) - 1).cast("int"),
     )
-    micros = (
+    return (
         F.unix_date(day).cast("bigint") * _DAY_MICROS
         + part(3) * 3_600_000_000
         + part(4) * 60_000_000
         + part(5) * _MICROS
         + part(6) * 1000
     )
-    return ntz_from_micros(micros)
+
+
+def legacy_time_from_parts(parts: Column) -> Column:
+    """The legacy time from :func:`legacy_parts`."""
+    return ntz_from_micros(legacy_micros(parts))
 
 
 def legacy_event_time(text: Column) -> Column:
@@ -102,14 +107,25 @@ def legacy_event_time(text: Column) -> Column:
     return legacy_time_from_parts(legacy_parts(text))
 
 
+def with_time_column(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name`` behind a generator.
+
+    Filters on ``name`` cannot be pushed below ``inline``, so a validity filter
+    tests the computed value instead of a copy of the whole expression.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def with_legacy_time(df, text_col: str, name: str):
-    """Add the legacy reading of ``text_col`` as ``name``, matching the pattern
-    once per row: the fields are a column of their own, which the optimizer
-    does not copy into each use."""
-    tmp = f"_{name}_parts"
-    return df.withColumn(tmp, legacy_parts(F.col(text_col))).withColumn(
-        name, legacy_time_from_parts(F.col(tmp))
-    ).drop(tmp)
+    """Add the legacy reading of ``text_col`` as ``name``.
+
+    The pattern is matched once per row and each intermediate value is a
+    column of its own, which the optimizer does not copy into its several
+    uses; the time itself sits behind a generator.
+    """
+    parts, micros = f"_{name}_parts", f"_{name}_micros"
+    staged = df.withColumn(parts, legacy_parts(F.col(text_col))).withColumn(micros, legacy_micros(F.col(parts)))
+    return with_time_column(staged, name, ntz_from_micros(F.col(micros))).drop(parts, micros)
 
 
 # Date arithmetic, field extraction, unix_date and make_timestamp_ntz are the

@@ -31,9 +31,24 @@ MODES = (ISO, LEGACY)
 MALFORMED_REASONS = ("not_json", "no_id", "no_type", "no_timestamp", "bad_timestamp")
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Give a coarse input one partition per core before parsing.
+
+    Decoding is CPU-bound. A large table arrives as many splits and is left
+    as it is; only an input with fewer splits than the session's parallelism
+    (a single file, one row group) is spread round-robin. That shuffle moves
+    at most one split per core, so its size is bounded by the parallelism
+    times the maximum split size.
+    """
+    target = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.isStreaming or messages.rdd.getNumPartitions() >= target:
+        return messages
+    return messages.repartition(target)
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``id``, ``timestamp_text`` and ``type`` from the JSON in ``value``."""
-    return with_event_fields(messages, "value", "timestamp_text")
+    return with_event_fields(spread(messages), "value", "timestamp_text")
 
 
 def event_time(text: Column, mode: str = ISO) -> Column:
@@ -47,7 +62,7 @@ def event_time(text: Column, mode: str = ISO) -> Column:
 def with_event_time(decoded: DataFrame, mode: str = ISO, name: str = "event_time") -> DataFrame:
     if mode == LEGACY:
         return times.with_legacy_time(decoded, "timestamp_text", name)
-    return decoded.withColumn(name, event_time(F.col("timestamp_text"), mode))
+    return times.with_time_column(decoded, name, event_time(F.col("timestamp_text"), mode))
 
 
 def is_valid(time_col: str = "event_time") -> Column:
