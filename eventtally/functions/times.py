@@ -93,7 +93,7 @@ def legacy_time_from_parts(parts: Column) -> Column:
 
 
 def legacy_event_time(text: Column) -> Column:
-    """Parse timestamp text the way the original job's lenient parser did.
+    """Parse timestamp text with the lenient legacy reading.
 
     The text must start with Y-M-DTh:m:s.F (see ``LEGACY_TIMESTAMP_PATTERN``).
     The result is 1 January of Y plus M-1 months, D-1 days, h hours, m

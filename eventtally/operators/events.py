@@ -7,9 +7,9 @@ The event time comes from the timestamp text in one of two modes:
     The documented format, ``yyyy-MM-ddTHH:mm:ss`` with up to six fraction
     digits as decimal seconds. The default.
 ``legacy``
-    The original job's lenient reading, where the fraction digits are whole
-    milliseconds and fields roll over. It moves most events to another minute
-    and is kept only to reproduce results stored under it.
+    The lenient reading that older stored counts were written under: the
+    fraction digits are whole milliseconds and fields roll over. It moves most
+    events to another minute and is kept only to reproduce those counts.
 
 Invalid messages are never counted and never fail a job; the quarantine
 operators keep them, with a reason, for inspection.

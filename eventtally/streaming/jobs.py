@@ -31,7 +31,7 @@ from eventtally.operators.deliveries import FirstAttempts
 from eventtally.sources.tables import EVENT_MESSAGES_SCHEMA
 from eventtally.streaming.increment_log import IncrementLog
 
-# One flush of the original job: one-minute windows of arrival time.
+# One flush of the counting job: one-minute windows of arrival time.
 FLUSH_INTERVAL = "1 minute"
 
 

@@ -9,8 +9,8 @@ from eventtally.functions import times
 from eventtally.functions.keys import decode_row_key, row_key
 from eventtally.operators import events as ev
 
-# (text, legacy reading, iso reading); legacy values are what the original
-# job's lenient parser produced.
+# (text, legacy reading, iso reading); the legacy values are those of the
+# lenient reading that older stored counts were written under.
 TIMESTAMP_CASES = [
     ("2015-06-05T12:54:43.064528", dt.datetime(2015, 6, 5, 12, 55, 47, 528000), dt.datetime(2015, 6, 5, 12, 54, 43, 64528)),
     ("2017-06-05T13:00:22.540374", dt.datetime(2017, 6, 5, 13, 9, 22, 374000), dt.datetime(2017, 6, 5, 13, 0, 22, 540374)),
@@ -90,8 +90,7 @@ def test_parse_utc_stamp_round_trip(spark):
     assert got[1:] == [None, None, None, None]
 
 
-# Payloads made up for the test; the first two are the original job's own
-# test messages.
+# Payloads made up for the test: a good and a bad message, then edge cases.
 GOOD = '{"timestamp": "2015-06-05T12:54:43.064528", "type": "Green", "id": "4ec80fb1-0963-4e35-8f54-ce760499d974"}'
 BAD = '{"timestamp": "not-a-valid-timestamp", "type": "Green", "id": "4ec80fb1-0963-4e35-8f54-ce760499d974"}'
 
@@ -140,7 +139,7 @@ def test_decoding_keeps_one_text_parse_in_the_plan(spark):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_original_job_assertions_in_legacy_mode(spark):
+def test_good_and_bad_message_in_legacy_mode(spark):
     df = spark.createDataFrame([(GOOD,), (BAD,)], "value string").withColumn("publish_ts", F.current_timestamp())
     decoded = {r.timestamp_text: r for r in ev.events(df, ev.LEGACY).collect()}
     good = decoded["2015-06-05T12:54:43.064528"]
