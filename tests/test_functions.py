@@ -1,6 +1,8 @@
 """Column functions: timestamp readings, buckets, JSON decoding, keys, stamps."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,7 +133,11 @@ def test_json_decoding(spark):
 
 def test_decoding_keeps_one_text_parse_in_the_plan(spark):
     df = spark.createDataFrame([(GOOD,)], "value string")
-    plan = ev.valid_events(df.withColumn("publish_ts", F.current_timestamp()))._jdf.queryExecution().optimizedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        ev.valid_events(df.withColumn("publish_ts", F.current_timestamp())).explain(mode="extended")
+    text = out.getvalue()
+    plan = text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]
     text_parses = plan.count("from_json(StructField(id,StringType")
     kind_parses = plan.count("from_json(StructField(id,VariantType")
     assert text_parses == 1
