@@ -81,8 +81,13 @@ def counter_table(
 
 
 def write_counter_table(counters: DataFrame, path: str) -> DataFrame:
-    """Write the counter table partitioned by ``bucket_date``, replacing ``path``."""
-    counters.write.mode("overwrite").partitionBy("bucket_date").parquet(path)
+    """Write the counter table partitioned by ``bucket_date``, replacing ``path``.
+
+    Rows are first gathered by date, so each date is one file rather than one
+    per shuffle partition. A date holds at most one row per minute and type,
+    however many events it counted, so no task grows with the event volume.
+    """
+    counters.repartition("bucket_date").write.mode("overwrite").partitionBy("bucket_date").parquet(path)
     return counters.sparkSession.read.parquet(path)
 
 

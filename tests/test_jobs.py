@@ -368,3 +368,18 @@ def test_clean_table_and_published_messages(spark, case):
         if ok:
             exp[k] = (i, ty, t)
     same(got, exp)
+
+
+def test_aggregate_first_path_gives_the_same_counts(spark, case):
+    # With a limit below zero no broadcast is allowed, and replays are removed after a per-batch aggregation.
+    from eventtally.operators import counts
+    from eventtally.operators.deliveries import replay_dedup
+    from eventtally.sources.tables import read_event_messages
+
+    folder, m = case
+    messages = read_event_messages(spark, folder)
+    shuffled = counts.EventCounts(messages, broadcast_row_limit=-1)
+    assert not shuffled.first.small
+    same({(r.bucket, r.type): r.event_count for r in shuffled.by_bucket_and_type().collect()}, dict(m.count_by_type()))
+    kept = Counter((r.message_id, r.batch_id, r.attempt) for r in replay_dedup(messages, broadcast_row_limit=-1).collect())
+    assert kept == Counter((r["message_id"], r["batch_id"], r["attempt"]) for r in m.effective)
