@@ -131,14 +131,16 @@ def arrival_window_stream(
     spark: SparkSession,
     messages: DataFrame,
     folder: str,
-    delay: str = "1 minute",
     delay_seconds: int = 60,
     close_at_end: bool = True,
 ) -> DataFrame:
     """Count per one-minute arrival window, payload bucket and type.
 
     Windows are emitted once, when the watermark (latest ``publish_ts`` minus
-    ``delay``) passes their end. Rows are kept per delivery batch and attempt
+    ``delay_seconds``) passes their end; arrivals older than the watermark
+    would be dropped, so the delay should cover the disorder of arrival times
+    across input files. Payload lateness plays no part: a late event counts in
+    its arrival window. Rows are kept per delivery batch and attempt
     so that replayed attempts can be dropped when the output is read. When the
     input is exhausted and ``close_at_end`` is set, an end-of-input marker
     stamped just past the last window is appended to the job's own marker
@@ -150,6 +152,8 @@ def arrival_window_stream(
     checkpoint = posixpath.join(folder, "checkpoint")
     spark.createDataFrame([], EVENT_MESSAGES_SCHEMA).write.mode("overwrite").parquet(markers)
 
+    delay = f"{delay_seconds} seconds"
+
     def run() -> StreamingQuery:
         source = messages.unionByName(spark.readStream.schema(EVENT_MESSAGES_SCHEMA).parquet(markers))
         writer = (
