@@ -34,7 +34,12 @@ def batch_flush_summary(messages: DataFrame, flushes: DataFrame) -> DataFrame:
     )
     clocks = flushes.groupBy("batch_id", "attempt").agg(F.min("flush_ts").alias("flush_ts"))
     j = per_attempt.join(clocks, ["batch_id", "attempt"], "full_outer")
-    first = j.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
+    # The attempt that counts is the first one with messages, as in the
+    # counting jobs; a batch that delivered nothing falls back to its first
+    # flushed attempt.
+    first = j.groupBy("batch_id").agg(
+        F.coalesce(F.min(F.when(F.col("rows").isNotNull(), F.col("attempt"))), F.min("attempt")).alias("_first")
+    )
     j = j.join(first, "batch_id")
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
     valid_rows = F.coalesce("valid_rows", F.lit(0)).cast("bigint")

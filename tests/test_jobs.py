@@ -282,9 +282,10 @@ def test_batch_and_arrival_summaries(spark, case):
     flush = {}
     for f in m.flushes:
         flush[(f["batch_id"], f["attempt"])] = f["flush_ts"]
-    first = {}
-    for b, a in set(per) | set(flush):
-        first[b] = min(first.get(b, a), a)
+    first = dict(m.first_attempt)
+    for b, a in flush:
+        if b not in m.first_attempt:
+            first[b] = min(first.get(b, a), a)
     exp = {}
     for k in set(per) | set(flush):
         rows, valid, keys = per.get(k, [0, 0, set()])
