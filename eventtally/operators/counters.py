@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.functions import times
-from eventtally.functions.keys import decode_row_key, row_key
+from eventtally.functions.keys import BUCKET_LENGTH, decode_row_key, row_key
 
 # Column family and qualifiers of the counter store.
 FAMILY = "cf1"
@@ -229,6 +229,20 @@ def range_scan(counters: DataFrame, from_bucket: str, to_bucket: str) -> DataFra
     return scan(counters.where(cond))
 
 
+def read_counter(spark, table_path: str, bucket: str, type_: str) -> DataFrame:
+    """One counter from a written counter table, or no row.
+
+    The filter on ``bucket_date`` prunes the table to one date folder and the
+    filter on ``row_key`` is pushed into the Parquet scan, so a lookup reads
+    one small file however large the table grows.
+    """
+    if len(bucket) != BUCKET_LENGTH:
+        return spark.read.parquet(table_path).limit(0)
+    table = spark.read.parquet(table_path)
+    key = f"{bucket}:{type_}"
+    return table.where((F.col("bucket_date") == F.lit(bucket[:10]).cast("date")) & (F.col("row_key") == F.lit(key)))
+
+
 def lookup(counters: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request with the counter of exactly its bucket and type.
 

@@ -384,3 +384,24 @@ def test_aggregate_first_path_gives_the_same_counts(spark, case):
     same({(r.bucket, r.type): r.event_count for r in shuffled.by_bucket_and_type().collect()}, dict(m.count_by_type()))
     kept = Counter((r.message_id, r.batch_id, r.attempt) for r in replay_dedup(messages, broadcast_row_limit=-1).collect())
     assert kept == Counter((r["message_id"], r["batch_id"], r["attempt"]) for r in m.effective)
+
+
+def test_single_counter_lookup_prunes_to_one_date(spark, data_root):
+    import contextlib
+    import io
+
+    from eventtally.operators import counters as ctr
+
+    folder = os.path.join(data_root, "sf0.001")
+    table = jobs.backfill_counts(spark, folder)
+    row = table.orderBy("row_key").first()
+    path = table.inputFiles()[0].rsplit("/bucket_date=", 1)[0]
+    hit = ctr.read_counter(spark, path, row.bucket, row.type)
+    assert [(r.row_key, r.event_count) for r in hit.collect()] == [(row.row_key, row.event_count)]
+    assert ctr.read_counter(spark, path, row.bucket, row.type + "-missing").count() == 0
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        hit.explain(mode="formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(bucket_date" in plan
+    assert "EqualTo(row_key," in plan
