@@ -30,6 +30,7 @@ from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream
 from eventtally.streaming import jobs as stream_jobs
 from eventtally.streaming.increment_log import IncrementLog
+from eventtally.streaming.snapshots import SnapshotStore
 from eventtally.workspace import new_run_folder
 
 UTC = dt.timezone.utc
@@ -120,10 +121,13 @@ def _run_counting(spark: SparkSession, data_dir: str, job: str, mode: str) -> tu
     return folder, log
 
 
-def _streaming_counter_table(spark: SparkSession, data_dir: str, job: str, mode: str) -> DataFrame:
+def _streaming_counter_table(spark: SparkSession, data_dir: str, job: str, mode: str, stored: DataFrame | None = None) -> DataFrame:
+    """Run the stream, then compact its log into a snapshot of the counter table."""
     folder, log = _run_counting(spark, data_dir, job, mode)
-    table = stream_jobs.counter_table(spark, log, _stored(spark, data_dir), tables.read_flushes(spark, data_dir))
-    return stream_jobs.write_counter_table(table, posixpath.join(folder, "counters"))
+    snapshots = SnapshotStore(posixpath.join(folder, "snapshots"))
+    seed_table = _stored(spark, data_dir) if stored is None else stored
+    snapshots.compact(spark, log, tables.read_flushes(spark, data_dir), seed_table)
+    return snapshots.table(spark)
 
 
 def streaming_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,11 +142,9 @@ def streaming_counts_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink alone: commit each batch's increments into an empty counter table."""
-    folder, log = _run_counting(spark, data_dir, "streaming_counter_upsert", ev.ISO)
     empty = spark.createDataFrame([], _stored(spark, data_dir).schema)
-    table = stream_jobs.counter_table(spark, log, empty, tables.read_flushes(spark, data_dir))
-    written = stream_jobs.write_counter_table(table, posixpath.join(folder, "counters"))
-    return written.select(*ctr.COUNTER_COLUMNS)
+    table = _streaming_counter_table(spark, data_dir, "streaming_counter_upsert", ev.ISO, stored=empty)
+    return table.select(*ctr.COUNTER_COLUMNS)
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

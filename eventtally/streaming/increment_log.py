@@ -38,6 +38,9 @@ INCREMENT_SCHEMA = T.StructType(
     ]
 )
 
+# The log read back with the epoch of each row, from its folder name.
+EPOCH_SCHEMA = T.StructType(INCREMENT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+
 
 def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS) -> DataFrame:
     """Counts of one micro-batch per (batch_id, attempt, bucket, type).
@@ -80,6 +83,10 @@ class IncrementLog:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(INCREMENT_SCHEMA).parquet(self.folder)
 
+    def read_epochs(self, spark: SparkSession) -> DataFrame:
+        """The log with an ``epoch`` column; filters on it prune folders."""
+        return spark.read.schema(EPOCH_SCHEMA).parquet(self.folder)
+
     def first_attempt_increments(self, spark: SparkSession, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """Counted increments per (batch_id, bucket, type), each delivery batch
         by its first attempt only."""

@@ -197,3 +197,47 @@ def test_synthetic_stream_is_a_stream(spark):
     s = synthetic_messages(spark, rows_per_second=10)
     assert s.isStreaming
     assert [f.name for f in s.schema] == [f.name for f in EVENT_MESSAGES_SCHEMA]
+
+
+def test_compacting_in_steps_equals_one_fold(spark, data_root, tmp_path):
+    from eventtally.streaming.snapshots import SnapshotStore
+
+    folder = os.path.join(data_root, "sf0.001")
+    staged = tmp_path / "all"
+    _split_table(os.path.join(folder, "event_messages.parquet"), str(staged), 4)
+    inbox = tmp_path / "in" / "event_messages.parquet"
+    inbox.mkdir(parents=True)
+    files = sorted(os.listdir(staged))
+    log = IncrementLog(str(tmp_path / "log"))
+    checkpoint = str(tmp_path / "checkpoint")
+    stored = ctr.import_counters(spark.read.parquet(os.path.join(folder, "counter_cells.parquet")))
+    flushes = spark.read.parquet(os.path.join(folder, "flushes.parquet"))
+    store = SnapshotStore(str(tmp_path / "snapshots"))
+
+    def run():
+        stream = read_message_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+        return stream_jobs.count_stream(stream, log, checkpoint)
+
+    for f in files[:2]:
+        os.link(staged / f, inbox / f)
+    run()
+    assert store.compact(spark, log, flushes, stored)[0] == 1
+    for f in files[2:]:
+        os.link(staged / f, inbox / f)
+    run()
+    k, last_epoch = store.compact(spark, log, flushes, stored)
+    assert k == 2 and last_epoch >= 3
+    # A replay of an already folded batch arrives after the compaction.
+    first_batch = spark.read.parquet(str(staged / files[0])).where("attempt = 1").limit(50)
+    replay = first_batch.selectExpr("message_id", "batch_id", "2 AS attempt", "publish_ts", "value")
+    log.commit(replay, last_epoch + 1)
+    store.compact(spark, log, flushes, stored)
+
+    m = B.Model(folder)
+
+    def n(v):
+        return v.astimezone(UTC).replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v
+
+    got = {r.row_key: (r.event_count, n(r.created_at), n(r.updated_at)) for r in store.table(spark).collect()}
+    exp = {k: (v[2], n(v[3]), n(v[4])) for k, v in m.counter_table().items()}
+    assert got == exp
