@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventtally.functions import times
@@ -142,3 +142,40 @@ def lateness_quantiles(messages: DataFrame) -> DataFrame:
     out = d.rollup("type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     names = ["q50", "q90", "q99", "q999"]
     return out.select("type", "n", *[F.col("_q").getItem(i).alias(n) for i, n in enumerate(names)])
+
+
+# Type texts that differ only by surrounding white space, case or Unicode
+# normal form are variants of one type. ICU's case-insensitive root collation
+# compares canonically equivalent texts as equal.
+VARIANT_COLLATION = "UNICODE_CI"
+WHITE_SPACE = " \t\r\n"
+
+
+def type_variants(messages: DataFrame) -> DataFrame:
+    """Exact type texts that are variants of one type, with their counts.
+
+    One row per exact type text in a group of two or more variants.
+    ``canonical`` is the group's most counted text (the smallest text on a
+    tie), ``group_count`` the group's events and ``n_variants`` its texts.
+    Counting never merges variants; this report shows what they split.
+    The window runs over one row per distinct type text, not per event.
+    """
+    per_type = count_by_type_totals(messages)
+    key = F.collate(F.btrim(F.col("type"), F.lit(WHITE_SPACE)), VARIANT_COLLATION)
+    w = Window.partitionBy("_key")
+    ranked = Window.partitionBy("_key").orderBy(F.col("event_count").desc(), F.col("type"))
+    out = (
+        per_type.withColumn("_key", key)
+        .withColumn("group_count", F.sum("event_count").over(w))
+        .withColumn("n_variants", F.count(F.lit(1)).over(w))
+        .withColumn("canonical", F.first("type").over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
+    return out.where(F.col("n_variants") >= 2).select(
+        "canonical", "type", "event_count", F.col("group_count").cast("bigint"), "n_variants"
+    )
+
+
+def count_by_type_totals(messages: DataFrame) -> DataFrame:
+    """Events per exact type text."""
+    c = EventCounts(messages)
+    return c.count(c.valid(), ["type"]).select("type", F.col("event_count").cast("bigint"))

@@ -394,6 +394,11 @@ def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lateness_quantiles(_messages(spark, data_dir))
 
 
+def type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type texts that differ only by case, padding or Unicode form, with their counts."""
+    return reports.type_variants(_messages(spark, data_dir))
+
+
 def legacy_moved_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the legacy reading puts in another minute, and by how much."""
     return msg.moved_by_legacy(_messages(spark, data_dir))

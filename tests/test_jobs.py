@@ -405,3 +405,25 @@ def test_single_counter_lookup_prunes_to_one_date(spark, data_root):
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(bucket_date" in plan
     assert "EqualTo(row_key," in plan
+
+
+def test_type_variants(spark, case):
+    import unicodedata
+
+    folder, m = case
+    per_type = Counter()
+    for _, ty, _ in m.bucket_events():
+        per_type[ty] += 1
+    groups = {}
+    for ty, n in per_type.items():
+        groups.setdefault(unicodedata.normalize("NFC", ty.strip(" \t\r\n")).casefold(), []).append((ty, n))
+    exp = {}
+    for members in groups.values():
+        if len(members) < 2:
+            continue
+        canonical = sorted(members, key=lambda x: (-x[1], x[0].encode("utf-8")))[0][0]
+        total = sum(n for _, n in members)
+        for ty, n in members:
+            exp[ty] = (canonical, n, total, len(members))
+    got = {r.type: (r.canonical, r.event_count, r.group_count, r.n_variants) for r in jobs.type_variants(spark, folder).collect()}
+    same(got, exp)
