@@ -41,6 +41,21 @@ def _start(writer, processing_time: str | None) -> StreamingQuery:
     return writer.trigger(availableNow=True).start()
 
 
+def _start_stateful(spark: SparkSession, writer, processing_time: str | None) -> StreamingQuery:
+    """Start a stateful query with one state partition per core.
+
+    The number of state partitions is fixed by the first start and kept in
+    the checkpoint; the session's own setting is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        return _start(writer, processing_time)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _finish(query: StreamingQuery, processing_time: str | None) -> StreamingQuery:
     if not processing_time:
         query.awaitTermination()
@@ -163,7 +178,7 @@ def arrival_window_stream(
             .option("path", out)
             .option("checkpointLocation", checkpoint)
         )
-        return _finish(_start(writer, None), None)
+        return _finish(_start_stateful(spark, writer, None), None)
 
     q = run()
     last = _max_event_time(q)
