@@ -112,21 +112,19 @@ def counter_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming -------------------------------------------------------------------
 
 
-def _run_counting(spark: SparkSession, data_dir: str, job: str, mode: str) -> tuple[str, IncrementLog]:
+def _run_counting(spark: SparkSession, data_dir: str, job: str, mode: str) -> tuple[str, IncrementLog, int | None]:
     folder = new_run_folder(spark, job)
     log = IncrementLog(posixpath.join(folder, "increments"), mode)
-    stream_jobs.count_stream(
-        read_message_stream(spark, data_dir), log, posixpath.join(folder, "checkpoint")
-    )
-    return folder, log
+    query = stream_jobs.count_stream(read_message_stream(spark, data_dir), log, posixpath.join(folder, "checkpoint"))
+    return folder, log, stream_jobs.last_committed_epoch(query)
 
 
 def _streaming_counter_table(spark: SparkSession, data_dir: str, job: str, mode: str, stored: DataFrame | None = None) -> DataFrame:
-    """Run the stream, then compact its log into a snapshot of the counter table."""
-    folder, log = _run_counting(spark, data_dir, job, mode)
+    """Run the stream, then compact its committed epochs into a snapshot of the counter table."""
+    folder, log, last_epoch = _run_counting(spark, data_dir, job, mode)
     snapshots = SnapshotStore(posixpath.join(folder, "snapshots"))
     seed_table = _stored(spark, data_dir) if stored is None else stored
-    snapshots.compact(spark, log, tables.read_flushes(spark, data_dir), seed_table)
+    snapshots.compact(spark, log, tables.read_flushes(spark, data_dir), seed_table, up_to_epoch=last_epoch)
     return snapshots.table(spark)
 
 
@@ -149,7 +147,7 @@ def streaming_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final minute counts from the stream, with how many events arrived after their minute."""
-    _, log = _run_counting(spark, data_dir, "late_event_counts", ev.ISO)
+    _, log, _ = _run_counting(spark, data_dir, "late_event_counts", ev.ISO)
     return stream_jobs.late_counts(spark, log)
 
 

@@ -76,6 +76,12 @@ def count_stream(
     return _finish(_start(writer, processing_time), processing_time)
 
 
+def last_committed_epoch(query: StreamingQuery) -> int | None:
+    """The newest micro-batch this run of ``query`` completed, if any."""
+    ids = [p["batchId"] for p in query.recentProgress if p.get("batchId") is not None]
+    return max(ids) if ids else None
+
+
 def counter_table(
     spark: SparkSession,
     log: IncrementLog,

@@ -195,3 +195,10 @@ def test_row_key_round_trip(spark):
     df = spark.createDataFrame([("2015-06-05T12:55:00.000", "a:b"), ("2015-06-05T12:55:00.000", "")], "bucket string, type string")
     keys = df.select("bucket", "type", decode_row_key(row_key(F.col("bucket"), F.col("type"))).alias("d")).collect()
     assert all(r.d.well_formed and r.d.bucket == r.bucket and r.d.type == r.type for r in keys)
+
+
+def test_coarse_input_is_spread_and_split_input_is_not(spark):
+    coarse = spark.range(1000).coalesce(1)
+    assert ev.spread(coarse).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    split = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert ev.spread(split) is split
