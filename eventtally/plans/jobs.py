@@ -236,7 +236,7 @@ def counter_cells_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's exported cells as the typed counter table, written by bucket date."""
     cells = tables.read_counter_cells(spark, data_dir)
     folder = new_run_folder(spark, "counter_cells_import")
-    ctr.quarantine_cells(cells).write.mode("overwrite").parquet(posixpath.join(folder, "quarantine"))
+    ctr.quarantine_cells(cells).write.mode("errorifexists").parquet(posixpath.join(folder, "quarantine"))
     written = stream_jobs.write_counter_table(ctr.with_bucket_date(ctr.import_counters(cells)), posixpath.join(folder, "counters"))
     return written.select(*ctr.COUNTER_COLUMNS)
 
@@ -251,7 +251,7 @@ def counter_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = ctr.export_cells(_stored(spark, data_dir))
     folder = new_run_folder(spark, "counter_cells_export")
     path = posixpath.join(folder, "cells")
-    cells.write.mode("overwrite").parquet(path)
+    cells.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -320,7 +320,7 @@ def malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     q = msg.quarantine(_messages(spark, data_dir))
     folder = new_run_folder(spark, "malformed_quarantine")
     path = posixpath.join(folder, "quarantine")
-    q.write.mode("overwrite").parquet(path)
+    q.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -345,9 +345,9 @@ def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_date(F.col("event_time")).alias("bucket_date"),
     )
     folder = new_run_folder(spark, "clean_events_table")
-    msg.quarantine(messages).write.mode("overwrite").parquet(posixpath.join(folder, "quarantine"))
+    msg.quarantine(messages).write.mode("errorifexists").parquet(posixpath.join(folder, "quarantine"))
     path = posixpath.join(folder, "events")
-    rows.write.mode("overwrite").partitionBy("bucket_date").parquet(path)
+    rows.write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -355,7 +355,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events as canonical JSON messages, written one per line."""
     out = msg.canonical_json(_messages(spark, data_dir))
     folder = new_run_folder(spark, "publish_events")
-    out.select("value").write.mode("overwrite").text(posixpath.join(folder, "messages"))
+    out.select("value").write.mode("errorifexists").text(posixpath.join(folder, "messages"))
     return out
 
 

@@ -1,12 +1,15 @@
 """The sink of the counting stream: an append-only log of increments.
 
 Every micro-batch (epoch) is counted on its own, per delivery batch, attempt,
-bucket and type, and written to ``<folder>/epoch=<id>`` in overwrite mode. A
-micro-batch that Spark re-runs after a failure therefore replaces its own
-output and is never added twice, and a write costs the size of the
-micro-batch, not of the counter table. The rows of invalid messages are kept as
-markers with a null bucket and type and a zero count, so the log also records
-which attempts of each delivery batch were seen.
+bucket and type. Each try of an epoch writes into a folder of its own,
+``epoch=<id>/try=<uuid>``, and then records a commit marker under
+``_commits``. Nothing is ever overwritten or removed: an epoch that Spark runs
+again after a failure reads the same input and writes the same increments, so
+readers take exactly one committed try per epoch and a re-run never counts
+twice. A write costs the size of the micro-batch, not of the counter table.
+The rows of invalid messages are kept as markers with a null bucket and type
+and a zero count, so the log also records which attempts of each delivery
+batch were seen.
 
 Reading the log applies the replay rule once over all epochs: only the first
 attempt of each delivery batch counts, wherever its rows fell. The counter
@@ -18,6 +21,7 @@ for: late events of any age simply add to their bucket.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +42,11 @@ INCREMENT_SCHEMA = T.StructType(
     ]
 )
 
-# The log read back with the epoch of each row, from its folder name.
-EPOCH_SCHEMA = T.StructType(INCREMENT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+# The log read back with the epoch and try of each row, from its folder names.
+EPOCH_SCHEMA = T.StructType(
+    INCREMENT_SCHEMA.fields + [T.StructField("epoch", T.LongType()), T.StructField("try", T.StringType())]
+)
+COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("try", T.StringType())])
 
 
 def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS) -> DataFrame:
@@ -69,23 +76,43 @@ class IncrementLog:
         self.mode = mode
         self.width_seconds = width_seconds
 
-    def epoch_path(self, epoch_id: int) -> str:
-        return posixpath.join(self.folder, f"epoch={epoch_id}")
+    def _try_path(self, epoch_id: int, try_id: str) -> str:
+        return posixpath.join(self.folder, f"epoch={epoch_id}", f"try={try_id}")
+
+    def _commit_path(self, epoch_id: int, try_id: str) -> str:
+        return posixpath.join(self.folder, "_commits", f"epoch={epoch_id}", f"try={try_id}")
+
+    def _write(self, spark: SparkSession, increments: DataFrame, epoch_id: int) -> None:
+        try_id = uuid.uuid4().hex
+        increments.write.mode("errorifexists").parquet(self._try_path(epoch_id, try_id))
+        # The marker is written last: a try without one is never read.
+        spark.createDataFrame([(1,)], "committed int").write.mode("errorifexists").parquet(
+            self._commit_path(epoch_id, try_id)
+        )
 
     def initialize(self, spark: SparkSession) -> None:
         """Write an empty epoch so the log can be read before any data arrives."""
-        spark.createDataFrame([], INCREMENT_SCHEMA).write.mode("overwrite").parquet(self.epoch_path(-1))
+        self._write(spark, spark.createDataFrame([], INCREMENT_SCHEMA), -1)
 
     def commit(self, batch: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` callback: write this epoch's increments, replacing any earlier try."""
-        epoch_increments(batch, self.mode, self.width_seconds).write.mode("overwrite").parquet(self.epoch_path(epoch_id))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(INCREMENT_SCHEMA).parquet(self.folder)
+        """``foreachBatch`` callback: write this epoch's increments as a new try."""
+        self._write(batch.sparkSession, epoch_increments(batch, self.mode, self.width_seconds), epoch_id)
 
     def read_epochs(self, spark: SparkSession) -> DataFrame:
-        """The log with an ``epoch`` column; filters on it prune folders."""
-        return spark.read.schema(EPOCH_SCHEMA).parquet(self.folder)
+        """The log with an ``epoch`` column, one committed try per epoch.
+
+        Filters on ``epoch`` prune folders. The chosen tries, one row per
+        epoch, select the rows with a left semi-join.
+        """
+        commits = spark.read.schema(T.StructType([T.StructField("committed", T.IntegerType())] + COMMIT_SCHEMA.fields)).parquet(
+            posixpath.join(self.folder, "_commits")
+        )
+        chosen = commits.groupBy("epoch").agg(F.min("try").alias("try"))
+        rows = spark.read.schema(EPOCH_SCHEMA).parquet(self.folder)
+        return rows.join(chosen, ["epoch", "try"], "left_semi").drop("try")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_epochs(spark).drop("epoch")
 
     def first_attempt_increments(self, spark: SparkSession, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """Counted increments per (batch_id, bucket, type), each delivery batch

@@ -102,13 +102,13 @@ def counter_table(
 
 
 def write_counter_table(counters: DataFrame, path: str) -> DataFrame:
-    """Write the counter table partitioned by ``bucket_date``, replacing ``path``.
+    """Write the counter table partitioned by ``bucket_date`` to a new ``path``.
 
     Rows are first gathered by date, so each date is one file rather than one
     per shuffle partition. A date holds at most one row per minute and type,
     however many events it counted, so no task grows with the event volume.
     """
-    counters.repartition("bucket_date").write.mode("overwrite").partitionBy("bucket_date").parquet(path)
+    counters.repartition("bucket_date").write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
     return counters.sparkSession.read.parquet(path)
 
 
@@ -171,7 +171,7 @@ def arrival_window_stream(
     markers = posixpath.join(folder, "end_of_input")
     out = posixpath.join(folder, "windows")
     checkpoint = posixpath.join(folder, "checkpoint")
-    spark.createDataFrame([], EVENT_MESSAGES_SCHEMA).write.mode("overwrite").parquet(markers)
+    spark.createDataFrame([], EVENT_MESSAGES_SCHEMA).write.mode("errorifexists").parquet(markers)
 
     delay = f"{delay_seconds} seconds"
 
