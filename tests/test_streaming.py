@@ -241,3 +241,28 @@ def test_compacting_in_steps_equals_one_fold(spark, data_root, tmp_path):
     got = {r.row_key: (r.event_count, n(r.created_at), n(r.updated_at)) for r in store.table(spark).collect()}
     exp = {k: (v[2], n(v[3]), n(v[4])) for k, v in m.counter_table().items()}
     assert got == exp
+
+
+def test_copy_stream_resumes_with_every_row_once(spark, data_root, tmp_path):
+    from collections import Counter
+
+    folder = os.path.join(data_root, "odd")
+    staged = tmp_path / "all"
+    _split_table(os.path.join(folder, "event_messages.parquet"), str(staged), 3)
+    inbox = tmp_path / "in" / "event_messages.parquet"
+    inbox.mkdir(parents=True)
+    files = sorted(os.listdir(staged))
+    sink = str(tmp_path / "copy")
+
+    def run():
+        stream_jobs.copy_stream(read_message_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1), sink)
+
+    os.link(staged / files[0], inbox / files[0])
+    run()
+    for f in files[1:]:
+        os.link(staged / f, inbox / f)
+    run()
+    run()
+    got = Counter(tuple(r) for r in spark.read.schema(EVENT_MESSAGES_SCHEMA).parquet(os.path.join(sink, "rows")).collect())
+    expected = Counter(tuple(r) for r in spark.read.schema(EVENT_MESSAGES_SCHEMA).parquet(os.path.join(folder, "event_messages.parquet")).collect())
+    assert got == expected
