@@ -26,8 +26,12 @@ KEYS = ["batch_id", "attempt"]
 
 
 def superseded_attempts(messages: DataFrame) -> DataFrame:
-    """``(batch_id, attempt)`` of every attempt that is not its batch's first."""
-    per_batch = messages.groupBy("batch_id").agg(
+    """``(batch_id, attempt)`` of every attempt that is not its batch's first.
+
+    The distinct pairs come first: a generated hash aggregation reduces each
+    delivery batch to one row per attempt before the per-batch set is built.
+    """
+    per_batch = messages.select(*KEYS).distinct().groupBy("batch_id").agg(
         F.min("attempt").alias("first_attempt"),
         F.collect_set("attempt").alias("attempts"),
     )
