@@ -71,3 +71,18 @@ def synthetic_batch(
     rows = spark.range(n)
     at = F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)) + (F.col("id") * F.lit(1_000_000 // rows_per_second)))
     return _messages(rows, F.col("id"), at, seed)
+
+
+def synthetic_events(
+    spark: SparkSession,
+    n: int = 0,
+    start: dt.datetime | None = None,
+    rows_per_second: int = 1000,
+    seed: int = 0,
+) -> DataFrame:
+    """``n`` synthetic messages, or an endless stream of them when ``n`` is 0."""
+    if n == 0:
+        return synthetic_messages(spark, rows_per_second, seed)
+    if start is None:
+        start = dt.datetime.now(dt.timezone.utc)
+    return synthetic_batch(spark, n, start, rows_per_second, seed)

@@ -192,9 +192,10 @@ def test_synthetic_messages_decode_as_valid_colour_events(spark, rows):
 
 
 def test_synthetic_stream_is_a_stream(spark):
-    from eventtally.sources.synthetic import synthetic_messages
+    from eventtally.sources.synthetic import synthetic_events
 
-    s = synthetic_messages(spark, rows_per_second=10)
+    assert synthetic_events(spark, 5).count() == 5
+    s = synthetic_events(spark, 0, rows_per_second=10)
     assert s.isStreaming
     assert [f.name for f in s.schema] == [f.name for f in EVENT_MESSAGES_SCHEMA]
 
