@@ -69,6 +69,7 @@ def test_late_event_still_counts_in_its_bucket(spark, tmp_path):
 
 
 def test_sink_sequence_keeps_creation_and_ignores_replays(spark, tmp_path):
+    # Batches, clocks and a replay made up for the test.
     t0 = dt.datetime(2024, 1, 1, 13, 0, tzinfo=UTC)
     t1 = dt.datetime(2024, 1, 1, 13, 1, tzinfo=UTC)
     ev = "2024-01-01T12:00:01.000000"
@@ -108,6 +109,7 @@ def test_sink_sequence_keeps_creation_and_ignores_replays(spark, tmp_path):
 
 
 def test_merging_in_parts_equals_merging_at_once(spark):
+    # Counters and increments made up for the test.
     stored = spark.createDataFrame(
         [("2024-01-01T12:00:00.000:Green", "2024-01-01T12:00:00.000", "Green", 5, None, None)],
         "row_key string, bucket string, type string, event_count bigint, created_at timestamp, updated_at timestamp",
@@ -228,7 +230,8 @@ def test_compacting_in_steps_equals_one_fold(spark, data_root, tmp_path):
     run()
     k, last_epoch = store.compact(spark, log, flushes, stored)
     assert k == 2 and last_epoch >= 3
-    # A replay of an already folded batch arrives after the compaction.
+    # A replay, made up for the test from real rows: an already folded batch
+    # arrives again as attempt 2 after the compaction.
     first_batch = spark.read.parquet(str(staged / files[0])).where("attempt = 1").limit(50)
     replay = first_batch.selectExpr("message_id", "batch_id", "2 AS attempt", "publish_ts", "value")
     log.commit(replay, last_epoch + 1)
