@@ -20,6 +20,7 @@ for: late events of any age simply add to their bucket.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import uuid
 
@@ -47,6 +48,8 @@ EPOCH_SCHEMA = T.StructType(
     INCREMENT_SCHEMA.fields + [T.StructField("epoch", T.LongType()), T.StructField("try", T.StringType())]
 )
 COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("try", T.StringType())])
+# A commit marker: the clock of the micro-batch, read once on the driver.
+MARKER_SCHEMA = T.StructType([T.StructField("committed", T.IntegerType()), T.StructField("flush_ts", T.TimestampType())])
 
 
 def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS) -> DataFrame:
@@ -69,12 +72,24 @@ def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int
 
 
 class IncrementLog:
-    """Per-epoch increments under one folder."""
+    """Per-epoch increments under one folder.
 
-    def __init__(self, folder: str, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS):
+    With ``epoch_batches`` each micro-batch is its own delivery batch
+    (``batch_id`` is the epoch, ``attempt`` 1), for sources that carry no
+    batches of their own; :meth:`flushes` then gives each epoch's clock.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        mode: str = ev.ISO,
+        width_seconds: int = times.MINUTE_SECONDS,
+        epoch_batches: bool = False,
+    ):
         self.folder = folder
         self.mode = mode
         self.width_seconds = width_seconds
+        self.epoch_batches = epoch_batches
 
     def _try_path(self, epoch_id: int, try_id: str) -> str:
         return posixpath.join(self.folder, f"epoch={epoch_id}", f"try={try_id}")
@@ -86,7 +101,8 @@ class IncrementLog:
         try_id = uuid.uuid4().hex
         increments.write.mode("errorifexists").parquet(self._try_path(epoch_id, try_id))
         # The marker is written last: a try without one is never read.
-        spark.createDataFrame([(1,)], "committed int").write.mode("errorifexists").parquet(
+        clock = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(1, clock)], MARKER_SCHEMA).write.mode("errorifexists").parquet(
             self._commit_path(epoch_id, try_id)
         )
 
@@ -96,18 +112,32 @@ class IncrementLog:
 
     def commit(self, batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback: write this epoch's increments as a new try."""
+        if self.epoch_batches:
+            batch = batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).withColumn("attempt", F.lit(1))
         self._write(batch.sparkSession, epoch_increments(batch, self.mode, self.width_seconds), epoch_id)
 
+    def _chosen_tries(self, spark: SparkSession) -> DataFrame:
+        """One committed try per epoch, with its clock."""
+        schema = T.StructType(MARKER_SCHEMA.fields + COMMIT_SCHEMA.fields)
+        commits = spark.read.schema(schema).parquet(posixpath.join(self.folder, "_commits"))
+        return commits.groupBy("epoch").agg(F.min_by(F.struct("try", "flush_ts"), F.col("try")).alias("_c")).select(
+            "epoch", "_c.try", "_c.flush_ts"
+        )
+
+    def flushes(self, spark: SparkSession) -> DataFrame:
+        """The clock of every committed epoch, shaped as the ``flushes`` table:
+        for logs whose micro-batches are their own delivery batches."""
+        return self._chosen_tries(spark).where(F.col("epoch") >= 0).select(
+            F.col("epoch").alias("batch_id"), F.lit(1).alias("attempt"), "flush_ts"
+        )
+
     def read_epochs(self, spark: SparkSession) -> DataFrame:
         """The log with an ``epoch`` column, one committed try per epoch.
 
         Filters on ``epoch`` prune folders. The chosen tries, one row per
         epoch, select the rows with a left semi-join.
         """
-        commits = spark.read.schema(T.StructType([T.StructField("committed", T.IntegerType())] + COMMIT_SCHEMA.fields)).parquet(
-            posixpath.join(self.folder, "_commits")
-        )
-        chosen = commits.groupBy("epoch").agg(F.min("try").alias("try"))
+        chosen = self._chosen_tries(spark).select("epoch", "try")
         rows = spark.read.schema(EPOCH_SCHEMA).parquet(self.folder)
         return rows.join(chosen, ["epoch", "try"], "left_semi").drop("try")
 

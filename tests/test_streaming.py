@@ -270,3 +270,31 @@ def test_copy_stream_resumes_with_every_row_once(spark, data_root, tmp_path):
     got = Counter(tuple(r) for r in spark.read.schema(EVENT_MESSAGES_SCHEMA).parquet(os.path.join(sink, "rows")).collect())
     expected = Counter(tuple(r) for r in spark.read.schema(EVENT_MESSAGES_SCHEMA).parquet(os.path.join(folder, "event_messages.parquet")).collect())
     assert got == expected
+
+
+def test_log_can_stamp_its_own_batches_and_clocks(spark, data_root, tmp_path):
+    from collections import Counter
+
+    folder = os.path.join(data_root, "sf0.001")
+    staged = tmp_path / "all"
+    _split_table(os.path.join(folder, "event_messages.parquet"), str(staged), 3)
+    log = IncrementLog(str(tmp_path / "log"), epoch_batches=True)
+    inbox = tmp_path / "in" / "event_messages.parquet"
+    inbox.mkdir(parents=True)
+    for f in sorted(os.listdir(staged)):
+        os.link(staged / f, inbox / f)
+    stream = read_message_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    before = dt.datetime.now(UTC)
+    stream_jobs.count_stream(stream, log, str(tmp_path / "checkpoint"))
+    clocks = log.flushes(spark)
+    assert clocks.count() == 3
+    table = stream_jobs.counter_table(spark, log, _empty_stored(spark), clocks).collect()
+    m = B.Model(folder)
+    # Every delivery counts: the source's own batches and replays play no part.
+    exp = Counter()
+    for r in m.messages:
+        ok, _, ty, t = m.event(r)
+        if ok:
+            exp[f"{B.bucket_text(t)}:{ty}"] += 1
+    assert {r.row_key: r.event_count for r in table} == dict(exp)
+    assert all(r.created_at is not None and r.created_at.replace(tzinfo=UTC) >= before - dt.timedelta(seconds=5) for r in table)
