@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventtally.sources.tables import EVENT_MESSAGES, EVENT_MESSAGES_SCHEMA, table_path
 
@@ -34,3 +35,24 @@ def read_message_stream(
         return reader.parquet(path)
     # A single Parquet file: stream its folder, keeping only that file.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+
+
+def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a folder of text files, one JSON message per line, as messages.
+
+    Lines carry no broker metadata: ``message_id`` and ``batch_id`` are null,
+    ``attempt`` is 1 and ``publish_ts`` is the time the micro-batch reads the
+    line. Count such a stream with ``IncrementLog(..., epoch_batches=True)``,
+    which makes each micro-batch its own delivery batch.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(path)
+    return lines.select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(1).alias("attempt"),
+        F.current_timestamp().alias("publish_ts"),
+        F.col("value"),
+    )

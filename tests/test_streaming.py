@@ -298,3 +298,25 @@ def test_log_can_stamp_its_own_batches_and_clocks(spark, data_root, tmp_path):
             exp[f"{B.bucket_text(t)}:{ty}"] += 1
     assert {r.row_key: r.event_count for r in table} == dict(exp)
     assert all(r.created_at is not None and r.created_at.replace(tzinfo=UTC) >= before - dt.timedelta(seconds=5) for r in table)
+
+
+def test_published_messages_stream_back_to_the_same_counts(spark, data_root, tmp_path):
+    from collections import Counter
+
+    from eventtally.operators import messages as msg
+    from eventtally.sources.stream import read_text_stream
+    from eventtally.sources.tables import read_event_messages
+
+    folder = os.path.join(data_root, "odd")
+    published = msg.canonical_json(read_event_messages(spark, folder))
+    published.select("value").write.text(str(tmp_path / "published"))
+    log = IncrementLog(str(tmp_path / "log"), epoch_batches=True)
+    stream_jobs.count_stream(read_text_stream(spark, str(tmp_path / "published")), log, str(tmp_path / "checkpoint"))
+    table = stream_jobs.counter_table(spark, log, _empty_stored(spark), log.flushes(spark)).collect()
+    m = B.Model(folder)
+    exp = Counter()
+    for r in m.per_message().values():
+        ok, _, ty, t = m.event(r)
+        if ok:
+            exp[f"{B.bucket_text(t)}:{ty}"] += 1
+    assert {r.row_key: r.event_count for r in table} == dict(exp)
