@@ -202,3 +202,14 @@ def test_coarse_input_is_spread_and_split_input_is_not(spark):
     assert ev.spread(coarse).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     split = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert ev.spread(split) is split
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    import os
+
+    from eventtally.__main__ import job_names, main
+
+    assert "count_by_type" in job_names() and "streaming_counts" in job_names()
+    out = str(tmp_path / "counts")
+    assert main(["utc_write_stamp", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["batch_id", "attempt", "flush_ts", "stamp"]
