@@ -135,7 +135,12 @@ _DAY_MICROS = 86_400 * _MICROS
 
 
 def _div(a: Column, b: int) -> Column:
-    """Exact floor division of a bigint by a positive constant."""
+    """Floor division of a bigint by a positive constant.
+
+    ``a - pmod(a, b)`` is a multiple of ``b``, and every divisor used here has
+    at least 2**6 as a factor, so the multiple converts to a double exactly up
+    to 2**59 microseconds (beyond year 10000) and the quotient is exact.
+    """
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
 
 
