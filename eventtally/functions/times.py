@@ -137,9 +137,10 @@ _DAY_MICROS = 86_400 * _MICROS
 def _div(a: Column, b: int) -> Column:
     """Floor division of a bigint by a positive constant.
 
-    ``a - pmod(a, b)`` is a multiple of ``b``, and every divisor used here has
-    at least 2**6 as a factor, so the multiple converts to a double exactly up
-    to 2**59 microseconds (beyond year 10000) and the quotient is exact.
+    ``a - pmod(a, b)`` is a multiple of ``b`` and converts to a double
+    exactly for every use here: the day divisor carries 2**12, so whole-day
+    multiples are exact up to 2**65 microseconds, far beyond year 10000, and
+    the smaller divisors only see microseconds within one day.
     """
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
 
