@@ -140,7 +140,8 @@ def _div(a: Column, b: int) -> Column:
     ``a - pmod(a, b)`` is a multiple of ``b`` and converts to a double
     exactly for every use here: the day divisor carries 2**12, so whole-day
     multiples are exact up to 2**65 microseconds, far beyond year 10000, and
-    the smaller divisors only see microseconds within one day.
+    the smaller divisors see microseconds within one day or arrival instants
+    below 2**53 microseconds (before year 2255).
     """
     return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
 
