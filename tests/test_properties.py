@@ -65,3 +65,41 @@ def test_decoding_matches_the_model(spark, values):
     for r in ev.decode(df).collect():
         is_object, i, ts, ty = B.decode(values[r.i])
         assert (r.json_object, r.id, r.timestamp_text, r.type) == (is_object, i, ts, ty), values[r.i]
+
+
+increment = st.tuples(
+    st.integers(min_value=0, max_value=20),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=10**6)),
+    st.sampled_from(["2024-01-01T12:00:00.000", "2024-01-01T12:01:00.000", "2024-01-02T00:00:00.000"]),
+    st.sampled_from(["Green", "Red", "a:b", ""]),
+    st.integers(min_value=1, max_value=5),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(increment, min_size=1, max_size=30), cuts=st.lists(st.integers(min_value=0, max_value=30), max_size=3))
+def test_folding_in_parts_equals_folding_at_once(spark, rows, cuts):
+    # Increments and stored counters generated for the test.
+    import datetime as dt
+
+    from eventtally.operators import counters as ctr
+    from eventtally.streaming import snapshots
+
+    base = dt.datetime(2024, 1, 1, 13, tzinfo=dt.timezone.utc)
+    rows = [(b, None if c is None else base + dt.timedelta(seconds=c), bk, ty, n) for b, c, bk, ty, n in rows]
+    schema = "batch_id bigint, clock timestamp, bucket string, type string, event_count bigint"
+    stored = spark.createDataFrame(
+        [("2024-01-01T12:00:00.000:Green", "2024-01-01T12:00:00.000", "Green", 7, base - dt.timedelta(days=1), base + dt.timedelta(days=9))],
+        "row_key string, bucket string, type string, event_count bigint, created_at timestamp, updated_at timestamp",
+    )
+    at_once = ctr.fold(stored, spark.createDataFrame(rows, schema))
+    bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
+    snap = snapshots.seed(stored)
+    for lo, hi in zip(bounds, bounds[1:]):
+        snap = snapshots.fold(snap, spark.createDataFrame(rows[lo:hi], schema))
+    stepwise = snapshots.public(snap).drop("bucket_date")
+
+    def table(df):
+        return {r.row_key: (r.event_count, r.created_at, r.updated_at) for r in df.collect()}
+
+    assert table(stepwise) == table(at_once)
