@@ -427,3 +427,27 @@ def test_type_variants(spark, case):
             exp[ty] = (canonical, n, total, len(members))
     got = {r.type: (r.canonical, r.event_count, r.group_count, r.n_variants) for r in jobs.type_variants(spark, folder).collect()}
     same(got, exp)
+
+
+def test_no_hash_exchange_carries_raw_messages(spark, data_root):
+    import contextlib
+    import io
+    import re
+
+    from eventtally.operators import counts
+    from eventtally.sources.tables import read_event_messages
+
+    messages = read_event_messages(spark, os.path.join(data_root, "sf0.001"))
+    for limit in (counts.BROADCAST_ROW_LIMIT, -1):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            counts.EventCounts(messages, broadcast_row_limit=limit).by_bucket_and_type().explain(mode="formatted")
+        plan = out.getvalue()
+        sections = re.split(r"\n\(\d+\) ", plan)
+        checked = 0
+        for section in sections:
+            if section.startswith("Exchange") and "RoundRobinPartitioning" not in section:
+                inputs = re.search(r"Input \[\d+\]: \[(.*)\]", section)
+                assert inputs and "value#" not in inputs.group(1), section[:300]
+                checked += 1
+        assert checked >= 1
