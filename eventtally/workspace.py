@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -32,3 +32,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return posixpath.join(work_root(spark), job, f"run-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, kept in the shared checkpoint folder and cut off
+    from the plan that made them, so a lost executor costs no recomputation."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
