@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventtally.llm.wordscan import Words, document_slices, find_words, per_document, window_hashes, word_bytes
+from eventtally.workspace import checkpointed
 
 WINDOW_WORDS = 10
 MAX_BLOCK_BYTES = 16 << 20  # benchmark text held by an executor at a time
@@ -153,7 +154,7 @@ def mark_passages(
     docs = docs.withColumn(column, F.lit(None).cast(HITS_TYPE))
     for k in range(blocks):
         if k:
-            docs = docs.checkpoint()  # one block's windows in memory at a time
+            docs = checkpointed(docs)  # one block's windows in memory at a time
         rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()]
         docs = docs.withColumn(column, _scanner(spark, rows, window)(F.col(text).cast("binary"), F.col(column)))
     return docs

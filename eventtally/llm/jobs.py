@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination
+from eventtally.llm import decontamination, simhash
 from eventtally.sources.tables import table_path
 
 
@@ -37,3 +37,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         hex_digest(F.array_join("hits.items", ",")).alias("items_sha256"),
         (F.col("hits.n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and near-duplicate group."""
+    groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
