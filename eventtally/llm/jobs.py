@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, simhash
+from eventtally.llm import decontamination, language, quality, simhash
 from eventtally.sources.tables import table_path
 
+MIN_QUALITY = 0.3
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -43,3 +45,32 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def language_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = read(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    model = language.fit(docs.where("not held_out"))
+    found = language.with_language(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def _quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``quality_score``, learned from the labels given."""
+    docs = docs.withColumn("size_class", F.floor(F.log2(F.col("n_chars") + 1)))
+    labelled = docs.select("doc_id", "text", "size_class").join(labels.select("doc_id", "quality"), "doc_id")
+    model = quality.fit(labelled, metadata=("size_class",))
+    return quality.with_quality(docs, model, metadata=("size_class",)).drop("size_class")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from four fifths of the labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "n_chars").withColumn("held_out", _fold(5) == 0)
+    labels = read(spark, folder, "labels").where(_fold(5) != 0)
+    scored = _quality_scores(docs, labels).withColumnRenamed("quality_score", "score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
