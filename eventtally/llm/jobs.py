@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, language, quality, simhash
+from eventtally.llm import decontamination, language, mixing, quality, sharding, simhash
 from eventtally.sources.tables import table_path
 
 MIN_QUALITY = 0.3
@@ -74,3 +74,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels").where(_fold(5) != 0)
     scored = _quality_scores(docs, labels).withColumnRenamed("quality_score", "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes."""
+    docs = mixing.plan_mix(read(spark, folder, "documents"))
+    taken = (F.col("mix.size") * F.col("mix.copies")).alias("taken")
+    return docs.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken)
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and its slot there, with shards of equal bytes."""
+    docs = sharding.shard(read(spark, folder, "documents"))
+    return docs.select(
+        "doc_id",
+        sharding.document_bytes(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "place.shard",
+        "place.slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
