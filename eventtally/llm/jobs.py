@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, language, mixing, quality, sharding, simhash
+from eventtally.llm import decontamination, language, lines, mixing, quality, sharding, simhash
 from eventtally.sources.tables import table_path
 
 MIN_QUALITY = 0.3
@@ -95,3 +95,11 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         "place.slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that other documents repeat."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = lines.drop_repeated(docs, lines.LineIndex.of(docs))
+    kept = hex_digest(F.coalesce("lines.text", F.lit("")))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", kept.alias("kept_sha256"))
