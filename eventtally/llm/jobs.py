@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, language, lines, mixing, quality, sharding, simhash
+from eventtally.llm import decontamination, language, lines, mixing, quality, secret_scan, sharding, simhash
 from eventtally.sources.tables import table_path
 
 MIN_QUALITY = 0.3
@@ -60,7 +60,7 @@ def language_ids(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 
-def _quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``quality_score``, learned from the labels given."""
     docs = docs.withColumn("size_class", F.floor(F.log2(F.col("n_chars") + 1)))
     labelled = docs.select("doc_id", "text", "size_class").join(labels.select("doc_id", "quality"), "doc_id")
@@ -72,7 +72,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, learned from four fifths of the labels."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "n_chars").withColumn("held_out", _fold(5) == 0)
     labels = read(spark, folder, "labels").where(_fold(5) != 0)
-    scored = _quality_scores(docs, labels).withColumnRenamed("quality_score", "score")
+    scored = with_quality_scores(docs, labels).withColumnRenamed("quality_score", "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
 
 
@@ -103,3 +103,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     found = lines.drop_repeated(docs, lines.LineIndex.of(docs))
     kept = hex_digest(F.coalesce("lines.text", F.lit("")))
     return found.select("doc_id", "lines.n_lines", "lines.n_dropped", kept.alias("kept_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: how many of each known form, and where."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    ratios = secret_scan.fit(secret_scan.labelled_strings(docs))
+    docs = secret_scan.with_secrets(docs, ratios)
+    of = lambda kind: F.filter("secrets", lambda s: s["kind"] == secret_scan.KINDS.index(kind))
+    known = F.filter("secrets", lambda s: s["kind"] < len(secret_scan.PATTERNS))
+    return docs.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        hex_digest(secret_scan.listed(known)).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"),
+    )
