@@ -11,7 +11,9 @@ The decoding is one ``from_json`` call into three string fields, which is the
 fast path. ``from_json`` renders booleans, objects and arrays as text too, so
 the few rows whose field text could be such a value (it starts with ``{`` or
 ``[``, or is ``true`` or ``false``) are parsed a second time into ``VARIANT``
-fields, whose kind tells a real string from a structured value.
+fields, whose kind tells a real string from a structured value. It also rewrites
+numbers such as ``1e3`` or ``1.50``; rows where a field could be one are decoded
+again with all bare numbers quoted, which keeps them as written.
 """
 
 from __future__ import annotations
@@ -51,6 +53,17 @@ def decode_text(value: Column) -> Column:
     return F.from_json(value, TEXT_SCHEMA, JSON_OPTIONS)
 
 
+# Text that a number with a fraction, an exponent or a negative zero decodes to.
+_REWRITTEN = r'^("-?Infinity"|0|-?[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))\z'
+# What comes before a bare number (other text and whole strings), and the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text with every number outside a string turned into a string."""
+    return F.regexp_replace(value, _BARE_NUMBER, r'$1"$2"')
+
+
 def _maybe_structured(text: Column) -> Column:
     return text.startswith("{") | text.startswith("[") | text.isin("true", "false")
 
@@ -89,6 +102,10 @@ def with_event_fields(df, value_col: str = "value", timestamp_alias: str = "time
     for n in raw_names:
         suspicious = suspicious | F.coalesce(_maybe_structured(F.col(n)), F.lit(False))
     raw = raw.withColumn("_kinds", F.when(suspicious, F.from_json(value, KIND_SCHEMA, JSON_OPTIONS)))
+    rewritten = {n: F.coalesce(F.col(f"_raw_{n}").rlike(_REWRITTEN), F.lit(False)) for n in EVENT_FIELDS}
+    any_rewritten = rewritten["id"] | rewritten["timestamp"] | rewritten["type"]
+    raw = raw.withColumn("_exact", F.when(any_rewritten, decode_text(quote_numbers(value))))
+    written = {n: F.when(rewritten[n], F.col("_exact").getField(n)).otherwise(F.col(f"_raw_{n}")) for n in EVENT_FIELDS}
     names = {"id": "id", "timestamp": timestamp_alias, "type": "type"}
     is_object = value.isNotNull() & F.col("_raw_bad").isNull() & (
         F.col("_raw_id").isNotNull()
@@ -97,7 +114,7 @@ def with_event_fields(df, value_col: str = "value", timestamp_alias: str = "time
         | ~value.rlike(_BLANK)
     )
     resolved = F.struct(
-        *[resolve_field(F.col(f"_raw_{n}"), F.col("_kinds"), n).alias(names[n]) for n in EVENT_FIELDS],
+        *[resolve_field(written[n], F.col("_kinds"), n).alias(names[n]) for n in EVENT_FIELDS],
         is_object.alias("json_object"),
     )
     # A second inline keeps the resolution in one projection instead of

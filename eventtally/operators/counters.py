@@ -41,7 +41,9 @@ COUNTER_COLUMNS = ["row_key", "bucket", "type", "event_count", "created_at", "up
 
 
 def _text(value: Column) -> Column:
-    return F.decode(value, "UTF-8")
+    """Bytes as text without validation: bytes that are not UTF-8 fail the
+    checks of their field instead of the job."""
+    return value.cast("string")
 
 
 def current_cells(cells: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from eventtally.sources.stream import read_message_stream
 from eventtally.streaming import jobs as stream_jobs
 from eventtally.streaming.increment_log import IncrementLog
 from eventtally.streaming.snapshots import SnapshotStore
-from eventtally.workspace import new_run_folder
+from eventtally.workspace import checkpointed, new_run_folder
 
 UTC = dt.timezone.utc
 
@@ -153,8 +153,8 @@ def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per one-minute arrival window, payload bucket and type."""
-    folder = new_run_folder(spark, "arrival_window_counts")
-    return stream_jobs.arrival_window_stream(spark, read_message_stream(spark, data_dir), folder)
+    _, log, _ = _run_counting(spark, data_dir, "arrival_window_counts", ev.ISO)
+    return stream_jobs.arrival_windows(spark, log)
 
 
 def event_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,15 +191,15 @@ def counter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     ``last_clock`` records the latest batch clock folded in. The snapshot is
     written to a new folder, never over the one being read.
     """
-    increments = counts.batch_increments(_messages(spark, data_dir), tables.read_flushes(spark, data_dir))
+    # Kept, because the latest clock and the fold both need them.
+    increments = checkpointed(counts.batch_increments(_messages(spark, data_dir), tables.read_flushes(spark, data_dir)))
     last_clock = increments.agg(F.max("clock")).first()[0]
     snapshot = ctr.fold(_stored(spark, data_dir), increments).withColumn(
         "last_clock", F.lit(last_clock).cast("timestamp")
     )
     folder = new_run_folder(spark, "counter_compaction")
     path = posixpath.join(folder, "snapshot")
-    ctr.with_bucket_date(snapshot).write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
-    return spark.read.parquet(path).select(*ctr.COUNTER_COLUMNS, "last_clock")
+    return stream_jobs.write_counter_table(ctr.with_bucket_date(snapshot), path).select(*ctr.COUNTER_COLUMNS, "last_clock")
 
 
 def counter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +243,9 @@ def counter_cells_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_cells_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored keys that cannot be imported, with the first reason."""
-    return ctr.quarantine_cells(tables.read_counter_cells(spark, data_dir))
+    path = posixpath.join(new_run_folder(spark, "counter_cells_quarantine"), "quarantine")
+    ctr.quarantine_cells(tables.read_counter_cells(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def counter_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +271,10 @@ def counter_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counters of one day of buckets, in key order."""
-    return ctr.range_scan(_stored(spark, data_dir), RANGE_FROM_BUCKET, RANGE_TO_BUCKET)
+    cells = tables.read_counter_cells(spark, data_dir)
+    # The bucket is the key's prefix, so the scan itself can skip other days.
+    near = cells.where((F.col("row_key") >= RANGE_FROM_BUCKET) & (F.col("row_key") < RANGE_TO_BUCKET))
+    return ctr.range_scan(ctr.import_counters(near), RANGE_FROM_BUCKET, RANGE_TO_BUCKET)
 
 
 def counter_get(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +352,7 @@ def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "clean_events_table")
     msg.quarantine(messages).write.mode("errorifexists").parquet(posixpath.join(folder, "quarantine"))
     path = posixpath.join(folder, "events")
-    rows.write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
-    return spark.read.parquet(path)
+    return stream_jobs.write_counter_table(rows, path)
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from eventtally.sources.tables import EVENT_MESSAGES, EVENT_MESSAGES_SCHEMA, table_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any file system that Spark reaches is a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def read_message_stream(
     spark: SparkSession,
     folder: str,
@@ -25,13 +31,13 @@ def read_message_stream(
 ) -> DataFrame:
     """Stream ``<folder>/<name>.parquet``, a single file or a folder of part files.
 
-    A path with a URI scheme is taken to be a folder of part files.
+    Spark's own file system tells which it is, wherever the path points.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(EVENT_MESSAGES_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" in path or os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A single Parquet file: stream its folder, keeping only that file.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")

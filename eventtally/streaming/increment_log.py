@@ -38,6 +38,7 @@ INCREMENT_SCHEMA = T.StructType(
         T.StructField("attempt", T.IntegerType()),
         T.StructField("bucket", T.StringType()),
         T.StructField("type", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
         T.StructField("event_count", T.LongType()),
         T.StructField("late_count", T.LongType()),
     ]
@@ -53,7 +54,8 @@ MARKER_SCHEMA = T.StructType([T.StructField("committed", T.IntegerType()), T.Str
 
 
 def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS) -> DataFrame:
-    """Counts of one micro-batch per (batch_id, attempt, bucket, type).
+    """Counts of one micro-batch per (batch_id, attempt, bucket, type) and
+    one-minute window of arrival (``window_start``, cut in UTC).
 
     ``late_count`` counts the events whose arrival minute (``publish_ts`` in
     UTC) is after their payload minute.
@@ -65,6 +67,7 @@ def epoch_increments(messages: DataFrame, mode: str = ev.ISO, width_seconds: int
         "attempt",
         F.when(F.col("valid"), F.col("bucket")).alias("bucket"),
         F.when(F.col("valid"), F.col("type")).alias("type"),
+        F.timestamp_seconds(times.instant_minute_index(F.col("publish_ts")) * times.MINUTE_SECONDS).alias("window_start"),
     ).agg(
         F.sum(F.col("valid").cast("long")).alias("event_count"),
         F.sum(F.coalesce(late, F.lit(False)).cast("long")).alias("late_count"),
@@ -144,14 +147,19 @@ class IncrementLog:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_epochs(spark).drop("epoch")
 
-    def first_attempt_increments(self, spark: SparkSession, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """Counted increments per (batch_id, bucket, type), each delivery batch
-        by its first attempt only."""
+    def first_attempt_increments(
+        self,
+        spark: SparkSession,
+        keys: tuple[str, ...] = ("batch_id", "bucket", "type"),
+        broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    ) -> DataFrame:
+        """Counted increments per ``keys``, each delivery batch by its first
+        attempt only."""
         log = self.read(spark)
         first = FirstAttempts.of(log, broadcast_row_limit)
         counted = log.where(F.col("type").isNotNull())
         return first.counts(
             counted,
-            ["batch_id", "bucket", "type"],
+            list(keys),
             {"event_count": (F.col("event_count"), "sum"), "late_count": (F.col("late_count"), "sum")},
         )

@@ -5,9 +5,8 @@
     and commit the counts to an :class:`IncrementLog`. With a checkpoint, a
     stopped job resumes at the first unread input with nothing lost or counted
     twice. The counter table is the fold of the stored counters and the log.
-``arrival_window_stream``
-    Counts per one-minute window of arrival time, emitted once per window when
-    the window closes (append mode behind a watermark on ``publish_ts``).
+``arrival_windows``
+    Counts per one-minute window of arrival time, read from the same log.
 ``copy_stream``
     The raw messages, unparsed, copied to a Parquet sink exactly once.
 
@@ -25,10 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventtally.operators import counters as ctr
-from eventtally.operators import events as ev
 from eventtally.operators.counts import with_clock
-from eventtally.operators.deliveries import FirstAttempts
-from eventtally.sources.tables import EVENT_MESSAGES_SCHEMA
 from eventtally.streaming.increment_log import IncrementLog
 
 # One flush of the counting job: one-minute windows of arrival time.
@@ -41,21 +37,6 @@ def _start(writer, processing_time: str | None) -> StreamingQuery:
     return writer.trigger(availableNow=True).start()
 
 
-def _start_stateful(spark: SparkSession, writer, processing_time: str | None) -> StreamingQuery:
-    """Start a stateful query with one state partition per core.
-
-    The number of state partitions is fixed by the first start and kept in
-    the checkpoint; the session's own setting is restored right after.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
-    try:
-        return _start(writer, processing_time)
-    finally:
-        spark.conf.set(key, previous)
-
-
 def _finish(query: StreamingQuery, processing_time: str | None) -> StreamingQuery:
     if not processing_time:
         query.awaitTermination()
@@ -104,12 +85,13 @@ def counter_table(
 def write_counter_table(counters: DataFrame, path: str) -> DataFrame:
     """Write the counter table partitioned by ``bucket_date`` to a new ``path``.
 
-    Rows are first gathered by date, so each date is one file rather than one
-    per shuffle partition. A date holds at most one row per minute and type,
-    however many events it counted, so no task grows with the event volume.
+    Rows are first rebalanced by date: small dates become one file each, and a
+    large date is split over several tasks. The schema is given on reading, so
+    a table without rows can be read too.
     """
-    counters.repartition("bucket_date").write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
-    return counters.sparkSession.read.parquet(path)
+    even = counters.hint("rebalance", F.col("bucket_date"))
+    even.write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
+    return counters.sparkSession.read.schema(counters.schema).parquet(path)
 
 
 def late_counts(spark: SparkSession, log: IncrementLog) -> DataFrame:
@@ -121,93 +103,18 @@ def late_counts(spark: SparkSession, log: IncrementLog) -> DataFrame:
     )
 
 
-def _window_rows(messages: DataFrame, delay: str) -> DataFrame:
-    # No filter may precede the aggregation: the optimizer pushes filters that
-    # do not touch publish_ts below the watermark, which would hide the
-    # end-of-input marker from it. The marker has no value, so it only forms
-    # a zero-count group with null keys that the final read ignores.
-    e = ev.events(messages.withWatermark("publish_ts", delay))
-    return e.groupBy(
-        F.window("publish_ts", FLUSH_INTERVAL).alias("window"),
-        "batch_id",
-        "attempt",
-        F.when(F.col("valid"), F.col("bucket")).alias("bucket"),
-        F.when(F.col("valid"), F.col("type")).alias("type"),
-    ).agg(F.sum(F.col("valid").cast("long")).alias("event_count"))
-
-
-def _max_event_time(query: StreamingQuery) -> dt.datetime | None:
-    latest = None
-    for p in query.recentProgress:
-        m = (p.get("eventTime") or {}).get("max") if isinstance(p, dict) else None
-        if m is None and not isinstance(p, dict):
-            m = (getattr(p, "eventTime", None) or {}).get("max")
-        if m:
-            t = dt.datetime.fromisoformat(m.replace("Z", "+00:00"))
-            latest = t if latest is None or t > latest else latest
-    return latest
-
-
-def arrival_window_stream(
-    spark: SparkSession,
-    messages: DataFrame,
-    folder: str,
-    delay_seconds: int = 60,
-    close_at_end: bool = True,
-) -> DataFrame:
-    """Count per one-minute arrival window, payload bucket and type.
-
-    Windows are emitted once, when the watermark (latest ``publish_ts`` minus
-    ``delay_seconds``) passes their end; arrivals older than the watermark
-    would be dropped, so the delay should cover the disorder of arrival times
-    across input files. Payload lateness plays no part: a late event counts in
-    its arrival window. Rows are kept per delivery batch and attempt
-    so that replayed attempts can be dropped when the output is read. When the
-    input is exhausted and ``close_at_end`` is set, an end-of-input marker
-    stamped just past the last window is appended to the job's own marker
-    folder, and the job is resumed once so the watermark closes the remaining
-    windows. The marker carries no message and counts nothing.
+def arrival_windows(spark: SparkSession, log: IncrementLog, closed_by: dt.datetime | None = None) -> DataFrame:
+    """Counts per one-minute window of arrival, payload bucket and type.
+
+    The log holds every event with its window, so one that is delivered again
+    long after it was published still counts, whatever the micro-batch it came
+    in. With ``closed_by`` only windows that had ended at that time are given;
+    without it the input is taken to be at its end and all windows closed.
     """
-    markers = posixpath.join(folder, "end_of_input")
-    out = posixpath.join(folder, "windows")
-    checkpoint = posixpath.join(folder, "checkpoint")
-    spark.createDataFrame([], EVENT_MESSAGES_SCHEMA).write.mode("errorifexists").parquet(markers)
-
-    delay = f"{delay_seconds} seconds"
-
-    def run() -> StreamingQuery:
-        source = messages.unionByName(spark.readStream.schema(EVENT_MESSAGES_SCHEMA).parquet(markers))
-        writer = (
-            _window_rows(source, delay)
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", checkpoint)
-        )
-        return _finish(_start_stateful(spark, writer, None), None)
-
-    q = run()
-    last = _max_event_time(q)
-    if close_at_end and last is not None:
-        end = last + dt.timedelta(seconds=delay_seconds + 120)
-        marker = spark.createDataFrame([(None, None, None, end, None)], EVENT_MESSAGES_SCHEMA)
-        marker.write.mode("append").parquet(markers)
-        run()
-    return window_counts(spark.read.parquet(out))
-
-
-def window_counts(rows: DataFrame) -> DataFrame:
-    """Final window counts from the emitted per-attempt rows, first attempts only."""
-    first = FirstAttempts.of(rows)
-    counted = rows.where(F.col("type").isNotNull() & F.col("batch_id").isNotNull())
-    out = first.counts(counted, ["window", "bucket", "type"], {"event_count": (F.col("event_count"), "sum")})
-    return out.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "bucket",
-        "type",
-        F.col("event_count").cast("bigint"),
-    )
+    end = F.col("window_start") + F.expr(f"INTERVAL {FLUSH_INTERVAL}")
+    rows = log.first_attempt_increments(spark, ("window_start", "bucket", "type"))
+    rows = rows.select("window_start", end.alias("window_end"), "bucket", "type", F.col("event_count").cast("bigint"))
+    return rows if closed_by is None else rows.where(F.col("window_end") <= F.lit(closed_by))
 
 
 def copy_stream(messages: DataFrame, folder: str, processing_time: str | None = None) -> StreamingQuery:

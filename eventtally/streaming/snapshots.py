@@ -41,6 +41,10 @@ SNAPSHOT_COLUMNS = [
     "first_clock",
     "last_clock",
 ]
+SNAPSHOT_SCHEMA = ", ".join(
+    f"{c} {'bigint' if c == 'event_count' else 'string' if c in ('row_key', 'bucket', 'type') else 'timestamp'}"
+    for c in SNAPSHOT_COLUMNS
+)
 
 META_SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("last_epoch", T.LongType())])
 
@@ -153,7 +157,7 @@ class SnapshotStore:
             folded = spark.createDataFrame([], "batch_id bigint, attempt int")
         else:
             k, after = prev
-            base = spark.read.parquet(self._path(k, "counters")).select(*SNAPSHOT_COLUMNS)
+            base = self._counters(spark, k)
             folded = spark.read.parquet(self._path(k, "batches"))
         if up_to_epoch is None:
             up_to_epoch = log.read_epochs(spark).agg(F.max("epoch")).first()[0]
@@ -161,13 +165,8 @@ class SnapshotStore:
         counted, kept = self._new_increments(spark, log, after, up_to_epoch, folded)
         snapshot = fold(base, with_clock(counted, flushes))
         nxt = k + 1
-        (
-            ctr.with_bucket_date(snapshot)
-            .repartition("bucket_date")
-            .write.mode("errorifexists")
-            .partitionBy("bucket_date")
-            .parquet(self._path(nxt, "counters"))
-        )
+        dated = ctr.with_bucket_date(snapshot).hint("rebalance", F.col("bucket_date"))
+        dated.write.mode("errorifexists").partitionBy("bucket_date").parquet(self._path(nxt, "counters"))
         folded.unionByName(kept).write.mode("errorifexists").parquet(self._path(nxt, "batches"))
         # The meta folder is written last: a snapshot without it is ignored.
         spark.createDataFrame([(nxt, int(up_to_epoch))], META_SCHEMA).write.mode("errorifexists").parquet(
@@ -175,9 +174,24 @@ class SnapshotStore:
         )
         return nxt, int(up_to_epoch)
 
+    def _counters(self, spark: SparkSession, k: int) -> DataFrame:
+        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(self._path(k, "counters"))
+
+    def live_table(self, spark: SparkSession, log: IncrementLog, flushes: DataFrame) -> DataFrame:
+        """The counter table as of now: the newest snapshot plus every epoch
+        committed since."""
+        prev = self.latest(spark)
+        if prev is None:
+            raise ValueError(f"no snapshot under {self.root}")
+        folded = spark.read.parquet(self._path(prev[0], "batches"))
+        newest = log.read_epochs(spark).agg(F.max("epoch")).first()[0]
+        newest = prev[1] if newest is None else newest
+        counted, _ = self._new_increments(spark, log, prev[1], newest, folded)
+        return public(fold(self._counters(spark, prev[0]), with_clock(counted, flushes)))
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The counter table of the newest snapshot."""
         prev = self.latest(spark)
         if prev is None:
             raise ValueError(f"no snapshot under {self.root}")
-        return public(spark.read.parquet(self._path(prev[0], "counters")).select(*SNAPSHOT_COLUMNS))
+        return public(self._counters(spark, prev[0]))
