@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventtally.llm.cuckoo import CuckooFilter
-from eventtally.workspace import checkpointed
+from eventtally.workspace import checkpointed, new_run_folder
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -43,6 +43,13 @@ def line_key(line: bytes, min_chars: int = MIN_CHARS) -> bytes | None:
     return xxhash.xxh3_128_digest(line)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """A large table of the index, written compactly to the shared folder."""
+    path = new_run_folder(table.sparkSession, "line_index")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _document(id: str, text: str) -> Column:
     return F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
 
@@ -84,8 +91,8 @@ class LineIndex:
         cls, docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
     ) -> LineIndex:
         """The index of a first set of documents."""
-        refs = checkpointed(references(docs, id, text, min_chars))
-        counts = checkpointed(_count(refs))
+        refs = _stored(references(docs, id, text, min_chars))
+        counts = _stored(_count(refs))
         repeated = counts.where(F.col("n") >= min_documents)
         n_shards = -(-repeated.count() // KEYS_PER_SHARD) or 1
         none = docs.sparkSession.createDataFrame([], _FILTERS)
@@ -93,20 +100,20 @@ class LineIndex:
         return cls(refs, counts, checkpointed(filters), n_shards, min_chars, min_documents)
 
     def add(self, docs: DataFrame, id: str = "doc_id", text: str = "text") -> LineIndex:
-        new = checkpointed(references(docs, id, text, self.min_chars))
+        new = _stored(references(docs, id, text, self.min_chars))
         return self._updated(self.references.unionByName(new), new)
 
     def delete(self, docs: DataFrame, id: str = "doc_id", text: str = "text") -> LineIndex:
         """The index as if these documents had never been added."""
-        gone = checkpointed(references(docs, id, text, self.min_chars))
+        gone = _stored(references(docs, id, text, self.min_chars))
         same = self.references["key"].eqNullSafe(gone["key"]) & self.references["document"].eqNullSafe(gone["document"])
         return self._updated(self.references.join(gone, same, "left_anti"), gone)
 
     def _updated(self, refs: DataFrame, touched: DataFrame) -> LineIndex:
-        refs = checkpointed(refs)
+        refs = _stored(refs)
         touched = touched.select("key").distinct()
         recounted = _count(refs.join(touched, "key", "left_semi"))
-        counts = checkpointed(self.counts.join(touched, "key", "left_anti").unionByName(recounted))
+        counts = _stored(self.counts.join(touched, "key", "left_anti").unionByName(recounted))
         many = F.col("n") >= self.min_documents
         was = self.counts.where(many).select("key", F.lit(True).alias("was"))
         now = counts.where(many).select("key", F.lit(True).alias("now"))
