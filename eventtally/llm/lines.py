@@ -72,7 +72,9 @@ def references(docs: DataFrame, id: str, text: str, min_chars: int) -> DataFrame
         found = ({line_key(line, min_chars) for line in (t.as_py() or b"").split(b"\n")} - {None} for t in texts)
         return pa.array(map(list, found), pa.list_(pa.binary()))
 
-    return docs.select(_document(id, text).alias("document"), F.explode(keys(F.col(text).cast("binary"))).alias("key"))
+    # The text ends here: exploding beside it would repeat it for every line.
+    found = docs.select(_document(id, text).alias("document"), keys(F.col(text).cast("binary")).alias("keys"))
+    return found.select("document", F.explode("keys").alias("key"))
 
 
 @dataclass(frozen=True)
