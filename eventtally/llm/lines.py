@@ -183,14 +183,16 @@ def drop_repeated(docs: DataFrame, index: LineIndex, id: str = "doc_id", text: s
 
     @F.arrow_udf(_KEPT)
     def kept(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        out = []
+        whole, n_lines, n_dropped = [], [], []
         for text, drop in zip(texts, dropped):
             raw, drop = text.as_py(), set(drop.as_py() or ())
             lines = (raw or b"").split(b"\n")
             stay = [x for x in lines if line_key(x, min_chars) not in drop] if drop else lines
-            whole = None if raw is None else b"\n".join(stay).decode("utf-8", "replace")
-            out.append({"text": whole, "n_lines": len(lines), "n_dropped": len(lines) - len(stay)})
-        return pa.array(out, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
+            whole.append(raw if raw is None or not drop else b"\n".join(stay))
+            n_lines.append(len(lines))
+            n_dropped.append(len(lines) - len(stay))
+        counts = [pa.array(n, pa.int64()) for n in (n_lines, n_dropped)]
+        return pa.StructArray.from_arrays([pa.array(whole, pa.binary()).cast(pa.string(), safe=False), *counts], ["text", "n_lines", "n_dropped"])
 
     repeated = index.counts.where(F.col("n") >= index.min_documents)
     refs = index.maybe_repeated(references(docs, id, text, index.min_chars)).join(repeated, "key")
