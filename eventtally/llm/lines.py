@@ -10,13 +10,15 @@ filters where a line has become repeated or stopped being so.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,7 @@ MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 KEYS_PER_SHARD = 1_000_000
 MAX_FILTER_BYTES = 64 << 20
+SLICE_ROWS = 256  # documents whose lines a Python worker holds at a time
 _SPACE = b" \t\n\x0b\x0c\r"
 _KEPT = T.StructType(
     [T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
@@ -54,23 +57,38 @@ def _document(id: str, text: str) -> Column:
     return F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
 
 
-def _shard(n_shards: int) -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(n_shards)).cast("int")
+class Filters:
+    """The cuckoo filters of all shards. A key's shard and place in it follow
+    from its hash, which equals Spark's ``xxhash64``."""
 
+    def __init__(self, shards: dict[int, CuckooFilter], n_shards: int):
+        self.shards, self.n_shards = shards, n_shards
 
-@F.pandas_udf(T.LongType())
-def _leading(keys: pd.Series) -> pd.Series:
-    """The first half of a key as a number."""
-    return pd.Series(np.frombuffer(b"".join(k[:8] for k in keys), dtype=np.int64))
+    def passing(self, keys: list[set[bytes]]) -> list[set[bytes]]:
+        """The keys of each set that may be repeated lines."""
+        every = [key for of_one in keys for key in of_one]
+        hashes = np.fromiter((xxhash.xxh64_intdigest(key, 42) for key in every), np.uint64, len(every))
+        found = np.zeros(len(every), dtype=bool)
+        shard = hashes.view(np.int64) % self.n_shards
+        for number, members in self.shards.items():
+            mine = shard == number
+            found[mine] = members.contains(hashes[mine])
+        maybe = {every[i] for i in np.flatnonzero(found)}
+        return [of_one & maybe for of_one in keys]
 
 
-def references(docs: DataFrame, id: str, text: str, min_chars: int) -> DataFrame:
-    """(key, document): one row for each distinct line of each document."""
+def references(docs: DataFrame, id: str, text: str, min_chars: int, filters: Broadcast | None = None) -> DataFrame:
+    """(key, document): one row for each distinct line of each document, or
+    only for those that pass the ``filters``."""
 
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
-    def keys(texts: pa.Array) -> pa.Array:
-        found = ({line_key(line, min_chars) for line in (t.as_py() or b"").split(b"\n")} - {None} for t in texts)
-        return pa.array(map(list, found), pa.list_(pa.binary()))
+    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for lo in range(0, len(batch), SLICE_ROWS):
+                texts = batch.slice(lo, SLICE_ROWS)
+                found = [{line_key(line, min_chars) for line in (t.as_py() or b"").split(b"\n")} - {None} for t in texts]
+                found = filters.value.passing(found) if filters else found
+                yield pa.array(map(list, found), pa.list_(pa.binary()))
 
     # The text ends here: exploding beside it would repeat it for every line.
     found = docs.select(_document(id, text).alias("document"), keys(F.col(text).cast("binary")).alias("keys"))
@@ -123,24 +141,14 @@ class LineIndex:
         filters = checkpointed(_changed(self.filters, changes, self.n_shards))
         return LineIndex(refs, counts, filters, self.n_shards, self.min_chars, self.min_documents)
 
-    def maybe_repeated(self, refs: DataFrame) -> DataFrame:
-        """The references whose key passes the filters. Filters too large to
-        give to every executor are left out: the exact join needs none."""
+    def broadcast_filters(self) -> Broadcast | None:
+        """The filters for every executor. Filters too large for that are left
+        out: the exact join needs none."""
         size = self.filters.agg(F.sum(F.octet_length("tags"))).first()[0] or 0
         if size > MAX_FILTER_BYTES:
-            return refs
-        filters = {r.shard: _loaded(r.tags, r.full) for r in self.filters.collect()}
-        shared = refs.sparkSession.sparkContext.broadcast(filters)
-
-        @F.pandas_udf(T.BooleanType())
-        def passes(shard: pd.Series, hashes: pd.Series) -> pd.Series:
-            out = np.zeros(len(shard), dtype=bool)
-            for s, f in shared.value.items():
-                mine = (shard == s).to_numpy()
-                out[mine] = f.contains(hashes.to_numpy()[mine].view(np.uint64))
-            return pd.Series(out)
-
-        return refs.where(passes(_shard(self.n_shards), _leading("key")))
+            return None
+        shards = {r.shard: _loaded(r.tags, r.full) for r in self.filters.collect()}
+        return self.filters.sparkSession.sparkContext.broadcast(Filters(shards, self.n_shards))
 
 
 def _count(refs: DataFrame) -> DataFrame:
@@ -165,7 +173,8 @@ def _changed(filters: DataFrame, changes: DataFrame, n_shards: int) -> DataFrame
         f.add(hashes[added])
         return pd.DataFrame({"shard": [shard], "tags": [f.table.tobytes()], "full": [f.full]})
 
-    keys = changes.select(_shard(n_shards).alias("shard"), _leading("key").alias("hash"), "added")
+    key = F.xxhash64("key")
+    keys = changes.select(F.pmod(key, F.lit(n_shards)).cast("int").alias("shard"), key.alias("hash"), "added")
     return filters.groupBy("shard").cogroup(keys.groupBy("shard")).applyInPandas(of_shard, _FILTERS)
 
 
@@ -181,8 +190,7 @@ def drop_repeated(docs: DataFrame, index: LineIndex, id: str = "doc_id", text: s
     """
     min_chars = index.min_chars
 
-    @F.arrow_udf(_KEPT)
-    def kept(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
         whole, n_lines, n_dropped = [], [], []
         for text, drop in zip(texts, dropped):
             raw, drop = text.as_py(), set(drop.as_py() or ())
@@ -194,8 +202,14 @@ def drop_repeated(docs: DataFrame, index: LineIndex, id: str = "doc_id", text: s
         counts = [pa.array(n, pa.int64()) for n in (n_lines, n_dropped)]
         return pa.StructArray.from_arrays([pa.array(whole, pa.binary()).cast(pa.string(), safe=False), *counts], ["text", "n_lines", "n_dropped"])
 
+    @F.arrow_udf(_KEPT)
+    def kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, dropped in batches:
+            for lo in range(0, len(texts), SLICE_ROWS):
+                yield without(texts.slice(lo, SLICE_ROWS), dropped.slice(lo, SLICE_ROWS))
+
     repeated = index.counts.where(F.col("n") >= index.min_documents)
-    refs = index.maybe_repeated(references(docs, id, text, index.min_chars)).join(repeated, "key")
+    refs = references(docs, id, text, index.min_chars, index.broadcast_filters()).join(repeated, "key")
     dropped = refs.where(~F.col("document.id").eqNullSafe(F.col("last")))
     dropped = dropped.groupBy(F.col("document").alias("_of")).agg(F.collect_set("key").alias("_dropped"))
     docs = docs.withColumn("_document", _document(id, text))
