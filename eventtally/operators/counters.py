@@ -162,7 +162,7 @@ def key_increments(batch_increments: DataFrame) -> DataFrame:
     ).withColumn("row_key", row_key(F.col("bucket"), F.col("type")))
 
 
-def fold(stored: DataFrame, batch_increments: DataFrame) -> DataFrame:
+def fold(stored: DataFrame, batch_increments: DataFrame, changed_only: bool = False) -> DataFrame:
     """Add per-batch increments into stored counters.
 
     ``stored`` has the counter columns; ``batch_increments`` has ``batch_id``,
@@ -170,11 +170,13 @@ def fold(stored: DataFrame, batch_increments: DataFrame) -> DataFrame:
     row per key in either: the count is the stored count (0 if none) plus the
     increments; ``created_at`` is the stored one, else the earliest clock;
     ``updated_at`` is the latest clock, else the stored one. Null clocks are
-    ignored. A full outer join on ``row_key``, shuffling both sides once.
+    ignored. A full outer join on ``row_key``, shuffling both sides once. With
+    ``changed_only`` stored counters without increments are left out.
     """
     adds = key_increments(batch_increments)
     s = stored.select(*COUNTER_COLUMNS).withColumn("_stored", F.lit(True))
-    j = s.join(adds.withColumnsRenamed({"bucket": "_a_bucket", "type": "_a_type"}), "row_key", "full_outer")
+    how = "right_outer" if changed_only else "full_outer"
+    j = s.join(adds.withColumnsRenamed({"bucket": "_a_bucket", "type": "_a_type"}), "row_key", how)
     stored_here = F.col("_stored").isNotNull()
     return j.select(
         "row_key",

@@ -24,11 +24,12 @@ from eventtally.operators import counters as ctr
 from eventtally.operators import counts
 from eventtally.operators import events as ev
 from eventtally.operators import messages as msg
-from eventtally.operators import reports
+from eventtally.operators import reports, series
 from eventtally.operators.deliveries import replay_dedup as _replay_dedup
 from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream
 from eventtally.streaming import jobs as stream_jobs
+from eventtally.streaming import snapshots
 from eventtally.streaming.increment_log import IncrementLog
 from eventtally.streaming.snapshots import SnapshotStore
 from eventtally.workspace import checkpointed, new_run_folder
@@ -38,6 +39,8 @@ UTC = dt.timezone.utc
 # Parameters of the jobs that take one.
 AS_OF_CLOCK = dt.datetime(2026, 5, 7, 19, 0, 0, tzinfo=UTC)
 PUT_CLOCK = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=UTC)
+SERIES_FROM_BUCKET = "2026-05-04T00:00:00.000"
+SERIES_TO_BUCKET = "2026-05-11T00:00:00.000"
 RANGE_FROM_BUCKET = "2026-05-02T00:00:00.000"
 RANGE_TO_BUCKET = "2026-05-03T00:00:00.000"
 
@@ -93,6 +96,11 @@ def type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.type_totals(_messages(spark, data_dir))
 
 
+def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every minute of a week and type, with a trailing one-hour total."""
+    return series.minute_series(count_by_type(spark, data_dir), SERIES_FROM_BUCKET, SERIES_TO_BUCKET)
+
+
 def batch_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivery batch adds to each (bucket, type), with its clock."""
     return counts.batch_increments(_messages(spark, data_dir), tables.read_flushes(spark, data_dir))
@@ -202,6 +210,40 @@ def counter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.write_counter_table(ctr.with_bucket_date(snapshot), path).select(*ctr.COUNTER_COLUMNS, "last_clock")
 
 
+def epoch_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live counter table as a snapshot taken at a clock plus all newer batches.
+
+    The snapshot and the latest clock folded into it are written first.
+    """
+    increments = checkpointed(counts.batch_increments(_messages(spark, data_dir), tables.read_flushes(spark, data_dir)))
+    early = F.coalesce(F.col("clock") <= F.lit(AS_OF_CLOCK), F.lit(False))
+    folder = new_run_folder(spark, "epoch_compaction")
+    snapshot, folded = posixpath.join(folder, "counters"), posixpath.join(folder, "last_clock")
+    snapshots.fold(snapshots.seed(_stored(spark, data_dir)), increments.where(early)).write.parquet(snapshot)
+    increments.where(early).agg(F.max("clock").alias("last_clock")).write.parquet(folded)
+    live = snapshots.fold(spark.read.schema(snapshots.SNAPSHOT_SCHEMA).parquet(snapshot), increments.where(~early))
+    last_clock = spark.read.parquet(folded).first()[0]
+    return snapshots.public(live, "added_count").select(
+        "row_key",
+        "bucket",
+        "type",
+        (F.col("event_count") - F.col("added_count")).alias("snapshot_count"),
+        F.col("added_count").alias("newer_count"),
+        "event_count",
+        "created_at",
+        "updated_at",
+        F.lit(last_clock).cast("timestamp").alias("last_clock"),
+    )
+
+
+def hourly_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter table rolled up to hours, from the stored counters and the new counts."""
+    stored, new = series.hourly(_stored(spark, data_dir)), series.hourly(count_by_type(spark, data_dir))
+    table = ctr.with_bucket_date(series.hourly(stored.unionByName(new)))
+    path = posixpath.join(new_run_folder(spark, "hourly_counters"), "counters")
+    return stream_jobs.write_counter_table(table, path).drop("bucket_date")
+
+
 def counter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new counts into the stored counters."""
     return ctr.merge_counts(_stored(spark, data_dir), count_by_type(spark, data_dir))
@@ -257,6 +299,15 @@ def counter_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def counter_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells to write back to the store: those of counters with new events."""
+    increments = counts.batch_increments(_messages(spark, data_dir), tables.read_flushes(spark, data_dir))
+    cells = ctr.export_cells(ctr.fold(_stored(spark, data_dir), increments, changed_only=True))
+    path = posixpath.join(new_run_folder(spark, "counter_store_update"), "cells")
+    cells.drop("version_ts").where(F.col("value").isNotNull()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def counter_row_key_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row key split by position into bucket and type."""
     keys = tables.read_counter_cells(spark, data_dir).select("row_key").distinct()
@@ -357,7 +408,7 @@ def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events as canonical JSON messages, written one per line."""
-    out = msg.canonical_json(_messages(spark, data_dir))
+    out = checkpointed(msg.canonical_json(_messages(spark, data_dir)))
     folder = new_run_folder(spark, "publish_events")
     out.select("value").write.mode("errorifexists").text(posixpath.join(folder, "messages"))
     return out

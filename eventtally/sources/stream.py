@@ -43,22 +43,29 @@ def read_message_stream(
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Any stream of records with a ``value``, bytes or text, as messages.
+
+    ``timestamp`` is the time of arrival; without it, the time the micro-batch
+    reads the record. Such records name no message or delivery batch: count
+    them with ``IncrementLog(..., epoch_batches=True)``.
+    """
+    arrival = F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()
+    return records.select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(1).alias("attempt"),
+        arrival.alias("publish_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a folder of text files, one JSON message per line, as messages.
 
-    Lines carry no broker metadata: ``message_id`` and ``batch_id`` are null,
-    ``attempt`` is 1 and ``publish_ts`` is the time the micro-batch reads the
-    line. Count such a stream with ``IncrementLog(..., epoch_batches=True)``,
-    which makes each micro-batch its own delivery batch.
+    Lines carry no broker metadata; they are read as :func:`topic_messages`.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(path)
-    return lines.select(
-        F.lit(None).cast("bigint").alias("message_id"),
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(1).alias("attempt"),
-        F.current_timestamp().alias("publish_ts"),
-        F.col("value"),
-    )
+    return topic_messages(reader.load(path))

@@ -64,7 +64,8 @@ def seed(stored: DataFrame) -> DataFrame:
 
 
 def fold(snapshot: DataFrame, batch_increments: DataFrame) -> DataFrame:
-    """Fold per-batch increments (each batch once) into a snapshot."""
+    """Fold per-batch increments (each batch once) into a snapshot.
+    ``added_count`` is what they add to each counter."""
     adds = ctr.key_increments(batch_increments).withColumnsRenamed(
         {"bucket": "_a_bucket", "type": "_a_type", "first_clock": "_a_first", "last_clock": "_a_last"}
     )
@@ -78,11 +79,13 @@ def fold(snapshot: DataFrame, batch_increments: DataFrame) -> DataFrame:
         "stored_updated_at",
         F.least("first_clock", "_a_first").alias("first_clock"),
         F.greatest("last_clock", "_a_last").alias("last_clock"),
+        F.coalesce("added_count", F.lit(0)).cast("bigint").alias("added_count"),
     )
 
 
-def public(snapshot: DataFrame) -> DataFrame:
-    """The counter table as readers see it, with ``bucket_date``."""
+def public(snapshot: DataFrame, *more: str) -> DataFrame:
+    """The counter table as readers see it, with ``bucket_date`` and ``more``
+    of the snapshot's columns."""
     return ctr.with_bucket_date(
         snapshot.select(
             "row_key",
@@ -91,6 +94,7 @@ def public(snapshot: DataFrame) -> DataFrame:
             "event_count",
             F.coalesce("stored_created_at", "first_clock").alias("created_at"),
             F.coalesce("last_clock", "stored_updated_at").alias("updated_at"),
+            *more,
         )
     )
 
@@ -163,7 +167,7 @@ class SnapshotStore:
             up_to_epoch = log.read_epochs(spark).agg(F.max("epoch")).first()[0]
         up_to_epoch = after if up_to_epoch is None else max(int(up_to_epoch), after)
         counted, kept = self._new_increments(spark, log, after, up_to_epoch, folded)
-        snapshot = fold(base, with_clock(counted, flushes))
+        snapshot = fold(base, with_clock(counted, flushes)).select(*SNAPSHOT_COLUMNS)
         nxt = k + 1
         dated = ctr.with_bucket_date(snapshot).hint("rebalance", F.col("bucket_date"))
         dated.write.mode("errorifexists").partitionBy("bucket_date").parquet(self._path(nxt, "counters"))
@@ -189,9 +193,13 @@ class SnapshotStore:
         counted, _ = self._new_increments(spark, log, prev[1], newest, folded)
         return public(fold(self._counters(spark, prev[0]), with_clock(counted, flushes)))
 
+    def version(self, spark: SparkSession, k: int) -> DataFrame:
+        """The counter table of snapshot ``k``."""
+        return public(self._counters(spark, k))
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The counter table of the newest snapshot."""
         prev = self.latest(spark)
         if prev is None:
             raise ValueError(f"no snapshot under {self.root}")
-        return public(self._counters(spark, prev[0]))
+        return self.version(spark, prev[0])
