@@ -8,13 +8,16 @@ compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, language, lines, mixing, quality, secret_scan, sharding, simhash
+from eventtally.llm import decontamination, language, lines, mixing, pieces, quality, secret_scan, sharding, simhash
 from eventtally.sources.tables import table_path
 
 MIN_QUALITY = 0.3
+PIECE_MODEL = "piece_bpe_32k.model"  # in the folder of tokenizers
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +121,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         hex_digest(secret_scan.listed(known)).alias("base_sha256"),
         secret_scan.listed(F.col("secrets")).alias("spans"),
     )
+
+
+def piece_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece tokens of each document and what they decode to. The
+    environment variable TOKENIZER_DIR names the tokenizers' default folder."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    docs = pieces.with_tokens(read(spark, folder, "documents").select("doc_id", "text"), model)
+    return docs.select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        hex_digest(F.array_join(F.col("tokens.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        hex_digest(F.col("tokens.text")).alias("decoded_sha256"),
+    )
