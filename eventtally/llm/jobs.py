@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, language, lines, mixing, pieces, quality, secret_scan, sharding, simhash
+from eventtally.llm import decontamination, language, lines, mixing, pieces, quality, search, secret_scan, sharding, simhash
 from eventtally.sources.tables import table_path
 
 MIN_QUALITY = 0.3
@@ -123,6 +123,17 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by rank."""
+    return search.top_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def item_matches_sql() -> str:
+    """The same in DuckDB's SQL, over tables of the same names."""
+    with open(os.path.join(os.path.dirname(__file__), "search.sql"), encoding="utf-8") as f:
+        return f.read()
+
+
 def piece_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece tokens of each document and what they decode to. The
     environment variable TOKENIZER_DIR names the tokenizers' default folder."""

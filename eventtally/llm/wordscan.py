@@ -109,3 +109,18 @@ def per_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of a value of each word, by document."""
     sums = np.concatenate([np.zeros((1, *values.shape[1:]), dtype=values.dtype), np.cumsum(values, axis=0)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def word_slices(texts: pa.Array, table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``document_slices``, with long documents cut between words, so that one
+    document may come in several slices, each of bounded size."""
+    for lo, data, bounds in document_slices(texts):
+        while len(data) > SLICE_BYTES:  # a single document
+            gaps = np.flatnonzero(table[data[:SLICE_BYTES]] == 0)
+            cut = int(gaps[-1]) if len(gaps) and gaps[-1] else SLICE_BYTES + int(np.argmin(table[data[SLICE_BYTES:]]))
+            if table[data[cut]]:
+                break  # one word up to the end
+            yield lo, data[:cut], np.array([0, cut])
+            data = data[cut:]
+            bounds = np.array([0, len(data)])
+        yield lo, data, bounds
