@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,16 +22,19 @@ def coder():
 def test_agenda_agrees_with_the_library(coder):
     draw = random.Random(5)
     texts = ODD + ["".join(draw.choice("ab e\n\t ▁éß日本😀́\x00ﬁ  <s>theing") for _ in range(draw.randrange(40))) for _ in range(3000)]
-    ids = [coder.encode(t) for t in texts]
-    assert [list(i) for i in ids] == coder.library.encode(texts)
-    assert [coder.decode(i) for i in ids] == coder.library.decode([list(i) for i in ids])
+    ids = coder.encode(texts)
+    assert ids.to_pylist() == coder.library.encode(texts)
+    assert coder.decode(ids).to_pylist() == coder.library.decode(ids.to_pylist())
+    broken = [[243, 300], [243]]  # the first byte of a character, alone
+    assert coder.decode(pa.array(broken, pa.list_(pa.int32()))).to_pylist() == coder.library.decode(broken)
 
 
 def test_a_wrong_token_is_noticed(coder):
-    coder.encode("unusualword")
-    coder["▁unusualword"] = (5,)
+    text = pa.array(["unusualword"])
+    ids = coder.encode(text.to_pylist())
+    coder["▁unusualword"] = bytes(4)
     with pytest.raises(ValueError, match="unusualword"):
-        coder.check([], [])
+        coder.check(text, ids, text)
     del coder["▁unusualword"]
 
 
