@@ -114,7 +114,8 @@ def fit(
 
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     shares = known.groupBy("lang").agg((F.lit(float(1 << 32)) * rows_per_language / F.count("*")).alias("bound"))
-    sample = known.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 32)) < F.col("bound"))
+    # One row a language; the texts stay where they are.
+    sample = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 32)) < F.col("bound"))
     counts = sample.select("lang", F.explode(distinct_grams(_spaced(F.col("text")))).alias("gram")).groupBy("lang", "gram").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= grams_per_language)
