@@ -105,6 +105,15 @@ def quarantine_cells(cells: DataFrame) -> DataFrame:
     return typed_counters(cells).where(F.col("reason").isNotNull()).select("row_key", "reason")
 
 
+def import_tables(cells: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the stored counters by bucket date, and the keys that cannot be
+    imported, in one pass over the cells. Returns both tables, read back."""
+    typed = with_bucket_date(typed_counters(cells)).withColumn("valid", F.col("reason").isNull())
+    typed.hint("rebalance", F.col("valid"), F.col("bucket_date")).write.partitionBy("valid", "bucket_date").parquet(path)
+    written = cells.sparkSession.read.schema(typed.schema).parquet(path)
+    return written.where("valid").drop("reason", "valid"), written.where("not valid").select("row_key", "reason")
+
+
 def with_bucket_date(counters: DataFrame) -> DataFrame:
     """Add ``bucket_date``, the date of the bucket, the counter table's partition column."""
     return counters.withColumn("bucket_date", F.substring("bucket", 1, 10).try_cast("date"))
@@ -247,6 +256,12 @@ def read_counter(spark, table_path: str, bucket: str, type_: str) -> DataFrame:
     return table.where((F.col("bucket_date") == F.lit(bucket[:10]).cast("date")) & (F.col("row_key") == F.lit(key)))
 
 
+def requested_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """The cells of requested counters only, so that no others are aggregated."""
+    keys = requests.select(row_key(F.col("bucket"), F.col("type")).alias("row_key")).distinct()
+    return cells.join(keys, "row_key", "left_semi")
+
+
 def lookup(counters: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request with the counter of exactly its bucket and type.
 

@@ -30,9 +30,11 @@ from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream
 from eventtally.streaming import jobs as stream_jobs
 from eventtally.streaming import snapshots
-from eventtally.streaming.increment_log import IncrementLog
-from eventtally.streaming.snapshots import SnapshotStore
-from eventtally.workspace import checkpointed, new_run_folder
+from eventtally.streaming.counting_job import CountingJob
+from eventtally.streaming.segments import LogSegments
+from eventtally.streaming.versions import VersionedTable, write_table
+from eventtally.streaming.windows import ArrivalWindows
+from eventtally.workspace import checkpointed, job_home, new_run_folder
 
 UTC = dt.timezone.utc
 
@@ -98,7 +100,8 @@ def type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every minute of a week and type, with a trailing one-hour total."""
-    return series.minute_series(count_by_type(spark, data_dir), SERIES_FROM_BUCKET, SERIES_TO_BUCKET)
+    # Kept, because the series needs the counts and the types among them.
+    return series.minute_series(checkpointed(count_by_type(spark, data_dir)), SERIES_FROM_BUCKET, SERIES_TO_BUCKET)
 
 
 def batch_increments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,56 +123,66 @@ def counter_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming -------------------------------------------------------------------
 
 
-def _run_counting(spark: SparkSession, data_dir: str, job: str, mode: str) -> tuple[str, IncrementLog, int | None]:
-    folder = new_run_folder(spark, job)
-    log = IncrementLog(posixpath.join(folder, "increments"), mode)
-    query = stream_jobs.count_stream(read_message_stream(spark, data_dir), log, posixpath.join(folder, "checkpoint"))
-    return folder, log, stream_jobs.last_committed_epoch(query)
+def _job(spark: SparkSession, data_dir: str, name: str, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS) -> CountingJob:
+    """The counting job of a name over one message table, found again by every
+    later call: it goes on where it stopped."""
+    return CountingJob(job_home(spark, name, tables.table_path(data_dir, tables.EVENT_MESSAGES)), mode, width_seconds)
 
 
-def _streaming_counter_table(spark: SparkSession, data_dir: str, job: str, mode: str, stored: DataFrame | None = None) -> DataFrame:
-    """Run the stream, then compact its committed epochs into a snapshot of the counter table."""
-    folder, log, last_epoch = _run_counting(spark, data_dir, job, mode)
-    snapshots = SnapshotStore(posixpath.join(folder, "snapshots"))
-    seed_table = _stored(spark, data_dir) if stored is None else stored
-    snapshots.compact(spark, log, tables.read_flushes(spark, data_dir), seed_table, up_to_epoch=last_epoch)
-    return snapshots.table(spark)
+def _streamed_table(spark: SparkSession, data_dir: str, name: str, mode: str = ev.ISO, stored: DataFrame | None = None) -> DataFrame:
+    job = _job(spark, data_dir, name, mode)
+    stored = _stored(spark, data_dir) if stored is None else stored
+    job.run(read_message_stream(spark, data_dir), stored, tables.read_flushes(spark, data_dir))
+    return job.table(spark)
 
 
 def streaming_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: stream the messages, count, and add into the stored counters."""
-    return _streaming_counter_table(spark, data_dir, "streaming_counts", ev.ISO)
+    return _streamed_table(spark, data_dir, "streaming_counts")
 
 
 def streaming_counts_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole streaming job under the legacy timestamp reading."""
-    return _streaming_counter_table(spark, data_dir, "streaming_counts_legacy", ev.LEGACY)
+    return _streamed_table(spark, data_dir, "streaming_counts_legacy", ev.LEGACY)
 
 
 def streaming_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink alone: commit each batch's increments into an empty counter table."""
     empty = spark.createDataFrame([], _stored(spark, data_dir).schema)
-    table = _streaming_counter_table(spark, data_dir, "streaming_counter_upsert", ev.ISO, stored=empty)
-    return table.select(*ctr.COUNTER_COLUMNS)
+    return _streamed_table(spark, data_dir, "streaming_counter_upsert", stored=empty).select(*ctr.COUNTER_COLUMNS)
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final minute counts from the stream, with how many events arrived after their minute."""
-    _, log, _ = _run_counting(spark, data_dir, "late_event_counts", ev.ISO)
-    return stream_jobs.late_counts(spark, log)
+    job = _job(spark, data_dir, "late_event_counts")
+    stream_jobs.count_stream(read_message_stream(spark, data_dir), job.log, job.checkpoint)
+    return stream_jobs.late_counts(spark, job.log)
 
 
 def arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per one-minute arrival window, payload bucket and type."""
-    _, log, _ = _run_counting(spark, data_dir, "arrival_window_counts", ev.ISO)
-    return stream_jobs.arrival_windows(spark, log)
+    """Counts per one-minute arrival window, payload bucket and type, from all
+    windows. Here the input ends after the messages present, so all have closed."""
+    job = _job(spark, data_dir, "arrival_window_counts")
+    stream_jobs.count_stream(read_message_stream(spark, data_dir), job.log, job.checkpoint)
+    windows = ArrivalWindows(posixpath.join(job.home, "windows"))
+    windows.advance(spark, job.log, finished=True)
+    return windows.closed(spark)
+
+
+def increment_log_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counting stream's increments merged into one segment for each day."""
+    job = _job(spark, data_dir, "increment_log_upkeep")
+    stream_jobs.count_stream(read_message_stream(spark, data_dir), job.log, job.checkpoint)
+    segments = LogSegments(posixpath.join(job.home, "segments"))
+    segments.merge(spark, job.log, tables.read_flushes(spark, data_dir))
+    return segments.totals(spark)
 
 
 def event_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message stream with its fixed schema, copied once to a sink."""
-    folder = new_run_folder(spark, "event_stream_source")
-    stream_jobs.copy_stream(read_message_stream(spark, data_dir), folder)
-    return spark.read.schema(tables.EVENT_MESSAGES_SCHEMA).parquet(posixpath.join(folder, "rows"))
+    home = job_home(spark, "event_stream_source", tables.table_path(data_dir, tables.EVENT_MESSAGES))
+    stream_jobs.copy_stream(read_message_stream(spark, data_dir), home)
+    return spark.read.schema(tables.EVENT_MESSAGES_SCHEMA).parquet(posixpath.join(home, "rows"))
 
 
 # Batch backfill and the counter table ----------------------------------------
@@ -182,10 +195,15 @@ def _batch_counter_table(spark: SparkSession, data_dir: str, clock_limit: dt.dat
     return ctr.with_bucket_date(ctr.fold(_stored(spark, data_dir), increments))
 
 
+def _replaced(spark: SparkSession, data_dir: str, job: str, **parts: DataFrame) -> dict[str, DataFrame]:
+    """Tables that become the job's current output, in place of its last ones."""
+    home = job_home(spark, job, tables.table_path(data_dir, tables.EVENT_MESSAGES))
+    return VersionedTable(home).replace(spark, parts)
+
+
 def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the whole message table in one run and add it into the stored counters."""
-    folder = new_run_folder(spark, "backfill_counts")
-    return stream_jobs.write_counter_table(_batch_counter_table(spark, data_dir), posixpath.join(folder, "counters"))
+    return _replaced(spark, data_dir, "backfill_counts", counters=_batch_counter_table(spark, data_dir))["counters"]
 
 
 def counter_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +225,7 @@ def counter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folder = new_run_folder(spark, "counter_compaction")
     path = posixpath.join(folder, "snapshot")
-    return stream_jobs.write_counter_table(ctr.with_bucket_date(snapshot), path).select(*ctr.COUNTER_COLUMNS, "last_clock")
+    return write_table(ctr.with_bucket_date(snapshot), path).select(*ctr.COUNTER_COLUMNS, "last_clock")
 
 
 def epoch_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,11 +255,15 @@ def epoch_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter table rolled up to hours, from the stored counters and the new counts."""
-    stored, new = series.hourly(_stored(spark, data_dir)), series.hourly(count_by_type(spark, data_dir))
-    table = ctr.with_bucket_date(series.hourly(stored.unionByName(new)))
-    path = posixpath.join(new_run_folder(spark, "hourly_counters"), "counters")
-    return stream_jobs.write_counter_table(table, path).drop("bucket_date")
+    """The counter table rolled up to hours: a table of its own, to which each
+    call adds the batches that are new."""
+    job = _job(spark, data_dir, "hourly_counters", width_seconds=times.HOUR_SECONDS)
+    no_time = F.lit(None).cast("timestamp")
+    stored = series.hourly(_stored(spark, data_dir)).select(
+        row_key(F.col("bucket"), F.col("type")).alias("row_key"), "*", no_time.alias("created_at"), no_time.alias("updated_at")
+    )
+    job.run(read_message_stream(spark, data_dir), stored, tables.read_flushes(spark, data_dir))
+    return job.table(spark).select("bucket", "type", "event_count")
 
 
 def counter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +283,7 @@ def counter_put(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = ctr.with_bucket_date(ctr.put_counters(_stored(spark, data_dir), new))
     folder = new_run_folder(spark, "counter_put")
-    written = stream_jobs.write_counter_table(table, posixpath.join(folder, "counters"))
+    written = write_table(table, posixpath.join(folder, "counters"))
     return written.select(*ctr.COUNTER_COLUMNS)
 
 
@@ -276,11 +298,9 @@ def counter_audit_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_cells_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's exported cells as the typed counter table, written by bucket date."""
-    cells = tables.read_counter_cells(spark, data_dir)
-    folder = new_run_folder(spark, "counter_cells_import")
-    ctr.quarantine_cells(cells).write.mode("errorifexists").parquet(posixpath.join(folder, "quarantine"))
-    written = stream_jobs.write_counter_table(ctr.with_bucket_date(ctr.import_counters(cells)), posixpath.join(folder, "counters"))
-    return written.select(*ctr.COUNTER_COLUMNS)
+    path = posixpath.join(new_run_folder(spark, "counter_cells_import"), "cells")
+    counters, _ = ctr.import_tables(tables.read_counter_cells(spark, data_dir), path)
+    return counters.select(*ctr.COUNTER_COLUMNS)
 
 
 def counter_cells_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +350,9 @@ def counter_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup request with its stored counter, or report it missing."""
-    return ctr.lookup(_stored(spark, data_dir), tables.read_counter_requests(spark, data_dir))
+    requests = tables.read_counter_requests(spark, data_dir)
+    cells = ctr.requested_cells(tables.read_counter_cells(spark, data_dir), requests)
+    return ctr.lookup(ctr.import_counters(cells), requests)
 
 
 def counter_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,10 +422,7 @@ def clean_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "bucket",
         F.to_date(F.col("event_time")).alias("bucket_date"),
     )
-    folder = new_run_folder(spark, "clean_events_table")
-    msg.quarantine(messages).write.mode("errorifexists").parquet(posixpath.join(folder, "quarantine"))
-    path = posixpath.join(folder, "events")
-    return stream_jobs.write_counter_table(rows, path)
+    return _replaced(spark, data_dir, "clean_events_table", quarantine=msg.quarantine(messages), events=rows)["events"]
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventtally.sources import files
 from eventtally.sources.tables import EVENT_MESSAGES, EVENT_MESSAGES_SCHEMA, table_path
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path in any file system that Spark reaches is a folder."""
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
-
-
 def read_message_stream(
     spark: SparkSession,
     folder: str,
@@ -37,7 +32,7 @@ def read_message_stream(
     reader = spark.readStream.schema(EVENT_MESSAGES_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_folder(spark, path):
+    if files.status(spark, path).isDirectory():
         return reader.parquet(path)
     # A single Parquet file: stream its folder, keeping only that file.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")

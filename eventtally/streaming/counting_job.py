@@ -10,8 +10,8 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from eventtally.functions import times
 from eventtally.operators import events as ev
 from eventtally.streaming.increment_log import IncrementLog
 from eventtally.streaming.jobs import count_stream
@@ -25,8 +25,9 @@ class CountingJob:
     micro-batch counts as one, stamped with the job's own clock.
     """
 
-    def __init__(self, home: str, mode: str = ev.ISO, epoch_batches: bool = False):
-        self.log = IncrementLog(posixpath.join(home, "increments"), mode, epoch_batches=epoch_batches)
+    def __init__(self, home: str, mode: str = ev.ISO, width_seconds: int = times.MINUTE_SECONDS, epoch_batches: bool = False):
+        self.home = home
+        self.log = IncrementLog(posixpath.join(home, "increments"), mode, width_seconds, epoch_batches)
         self.versions = SnapshotStore(posixpath.join(home, "snapshots"))
         self.checkpoint = posixpath.join(home, "checkpoint")
 
@@ -48,10 +49,5 @@ class CountingJob:
         return self.versions.table(spark)
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        """The counters that the last run changed: ``row_key``, ``bucket``,
-        ``type``, ``count_before`` (null for a new one) and ``count_after``."""
-        number, _ = self.versions.latest(spark)
-        before = self.versions.version(spark, number - 1).select("row_key", F.col("event_count").alias("count_before"))
-        after = self.versions.version(spark, number).withColumnRenamed("event_count", "count_after")
-        changed = after.join(before, "row_key", "left").where("count_before is null or count_before <> count_after")
-        return changed.select("row_key", "bucket", "type", "count_before", "count_after")
+        """The counters that the last run changed, see :meth:`SnapshotStore.changes`."""
+        return self.versions.changes(spark)

@@ -5,8 +5,6 @@
     and commit the counts to an :class:`IncrementLog`. With a checkpoint, a
     stopped job resumes at the first unread input with nothing lost or counted
     twice. The counter table is the fold of the stored counters and the log.
-``arrival_windows``
-    Counts per one-minute window of arrival time, read from the same log.
 ``copy_stream``
     The raw messages, unparsed, copied to a Parquet sink exactly once.
 
@@ -52,7 +50,6 @@ def count_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Run the counting stream into ``log``. Holds no streaming state."""
-    log.initialize(messages.sparkSession)
     writer = messages.writeStream.foreachBatch(log.commit).option("checkpointLocation", checkpoint)
     return _finish(_start(writer, processing_time), processing_time)
 
@@ -82,18 +79,6 @@ def counter_table(
     return ctr.with_bucket_date(ctr.fold(stored, increments))
 
 
-def write_counter_table(counters: DataFrame, path: str) -> DataFrame:
-    """Write the counter table partitioned by ``bucket_date`` to a new ``path``.
-
-    Rows are first rebalanced by date: small dates become one file each, and a
-    large date is split over several tasks. The schema is given on reading, so
-    a table without rows can be read too.
-    """
-    even = counters.hint("rebalance", F.col("bucket_date"))
-    even.write.mode("errorifexists").partitionBy("bucket_date").parquet(path)
-    return counters.sparkSession.read.schema(counters.schema).parquet(path)
-
-
 def late_counts(spark: SparkSession, log: IncrementLog) -> DataFrame:
     """Per (bucket, type): all counted events and those that arrived after their minute."""
     inc = log.first_attempt_increments(spark)
@@ -103,20 +88,6 @@ def late_counts(spark: SparkSession, log: IncrementLog) -> DataFrame:
     )
 
 
-def arrival_windows(spark: SparkSession, log: IncrementLog, closed_by: dt.datetime | None = None) -> DataFrame:
-    """Counts per one-minute window of arrival, payload bucket and type.
-
-    The log holds every event with its window, so one that is delivered again
-    long after it was published still counts, whatever the micro-batch it came
-    in. With ``closed_by`` only windows that had ended at that time are given;
-    without it the input is taken to be at its end and all windows closed.
-    """
-    end = F.col("window_start") + F.expr(f"INTERVAL {FLUSH_INTERVAL}")
-    rows = log.first_attempt_increments(spark, ("window_start", "bucket", "type"))
-    rows = rows.select("window_start", end.alias("window_end"), "bucket", "type", F.col("event_count").cast("bigint"))
-    return rows if closed_by is None else rows.where(F.col("window_end") <= F.lit(closed_by))
-
-
 def copy_stream(messages: DataFrame, folder: str, processing_time: str | None = None) -> StreamingQuery:
     """Copy the raw stream, unaltered, to a Parquet sink under ``folder``."""
     writer = (

@@ -1,35 +1,26 @@
-"""Counter snapshots folded from the increment log of a running stream.
-
-The counting stream only appends increments, one folder per micro-batch. A
-compaction folds the epochs written since the last snapshot into a new one,
-in a new folder, never over the snapshot being read:
-
-``snap-<k>/counters``
-    The counter table, partitioned by ``bucket_date``. Next to the public
-    ``created_at`` and ``updated_at`` it keeps the stored times and the first
-    and last batch clock apart, so folding again stays exact.
-``snap-<k>/batches``
-    The delivery batches folded so far, with the attempt that counted. A
-    replay of one of them arriving later is ignored.
-``snap-<k>/meta``
-    ``k`` and the last epoch folded in.
-
-The live table is the latest snapshot plus the epochs after it, so reading it
-costs the snapshot and the log since the last compaction, not the whole log.
+"""The counter table of a running stream, folded from its increment log.
+
+The counting stream only appends increments. A compaction folds the epochs
+written since the last version of the table into its counters. It reads and
+writes only the bucket dates that have new events. Next to the public
+``created_at`` and ``updated_at`` the counters keep the stored times and the
+first and last batch clock apart, so folding again stays exact. The live table
+is the latest version plus the epochs after it.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventtally.operators import counters as ctr
 from eventtally.operators.counts import with_clock
-from eventtally.operators.deliveries import BROADCAST_ROW_LIMIT, FirstAttempts
 from eventtally.streaming.increment_log import IncrementLog
+from eventtally.streaming.versions import Version, VersionedTable
+from eventtally.workspace import checkpointed
 
 SNAPSHOT_COLUMNS = [
     "row_key",
@@ -46,9 +37,6 @@ SNAPSHOT_SCHEMA = ", ".join(
     for c in SNAPSHOT_COLUMNS
 )
 
-META_SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("last_epoch", T.LongType())])
-
-
 def seed(stored: DataFrame) -> DataFrame:
     """A snapshot holding only stored counters."""
     return stored.select(
@@ -69,12 +57,16 @@ def fold(snapshot: DataFrame, batch_increments: DataFrame) -> DataFrame:
     adds = ctr.key_increments(batch_increments).withColumnsRenamed(
         {"bucket": "_a_bucket", "type": "_a_type", "first_clock": "_a_first", "last_clock": "_a_last"}
     )
+    zero = F.lit(0).cast("bigint")
     j = snapshot.select(*SNAPSHOT_COLUMNS).join(adds, "row_key", "full_outer")
     return j.select(
         "row_key",
         F.coalesce("bucket", "_a_bucket").alias("bucket"),
         F.coalesce("type", "_a_type").alias("type"),
-        (F.coalesce("event_count", F.lit(0)) + F.coalesce("added_count", F.lit(0))).cast("bigint").alias("event_count"),
+        # A count beyond 64 bits is null, and stays null.
+        F.when(F.col("bucket").isNull() | F.col("event_count").isNotNull(), F.try_add(F.coalesce("event_count", zero), F.coalesce("added_count", zero)))
+        .cast("bigint")
+        .alias("event_count"),
         "stored_created_at",
         "stored_updated_at",
         F.least("first_clock", "_a_first").alias("first_clock"),
@@ -99,48 +91,8 @@ def public(snapshot: DataFrame, *more: str) -> DataFrame:
     )
 
 
-class SnapshotStore:
-    """Snapshots of one counter table under ``root``."""
-
-    def __init__(self, root: str, broadcast_row_limit: int = BROADCAST_ROW_LIMIT):
-        self.root = root
-        self.broadcast_row_limit = broadcast_row_limit
-
-    def _path(self, k: int, part: str) -> str:
-        return posixpath.join(self.root, f"snap-{k}", part)
-
-    def latest(self, spark: SparkSession) -> tuple[int, int] | None:
-        """``(k, last_epoch)`` of the newest complete snapshot, if any."""
-        try:
-            meta = spark.read.schema(META_SCHEMA).parquet(posixpath.join(self.root, "snap-*", "meta"))
-            row = meta.orderBy(F.col("k").desc()).first()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return None
-            raise
-        return None if row is None else (row.k, row.last_epoch)
-
-    def _new_increments(self, spark: SparkSession, log: IncrementLog, after_epoch: int, up_to_epoch: int, folded: DataFrame):
-        """Counted increments of the new epochs, and the batches they start.
-
-        A batch already in the ledger keeps counting the rest of its counted
-        attempt, which may straddle micro-batches; its other attempts are
-        replays and add nothing. Batches new to the ledger count their first
-        attempt among the new epochs.
-        """
-        rows = log.read_epochs(spark).where((F.col("epoch") > after_epoch) & (F.col("epoch") <= up_to_epoch)).drop("epoch")
-        ledger = folded.select("batch_id", F.col("attempt").alias("_folded_attempt"))
-        rows = rows.join(ledger, "batch_id", "left_outer")
-        continuing = rows.where(F.col("attempt") == F.col("_folded_attempt")).drop("_folded_attempt")
-        fresh = rows.where(F.col("_folded_attempt").isNull()).drop("_folded_attempt")
-        first = FirstAttempts.of(fresh, self.broadcast_row_limit)
-        measures = {"event_count": (F.col("event_count"), "sum")}
-        keys = ["batch_id", "bucket", "type"]
-        counted = first.counts(fresh.where(F.col("type").isNotNull()), keys, measures).unionByName(
-            continuing.where(F.col("type").isNotNull()).groupBy(*keys).agg(F.sum("event_count").alias("event_count"))
-        )
-        started = first.keep(fresh.select("batch_id", "attempt")).distinct()
-        return counted, started
+class SnapshotStore(VersionedTable):
+    """The versions of one counter table, in a part for each bucket date."""
 
     def compact(
         self,
@@ -149,57 +101,49 @@ class SnapshotStore:
         flushes: DataFrame,
         stored: DataFrame,
         up_to_epoch: int | None = None,
-    ) -> tuple[int, int]:
-        """Fold the epochs after the latest snapshot, up to ``up_to_epoch``
-        (default: every epoch present), into a new snapshot. ``stored`` seeds
-        the first snapshot. Only epochs that the stream has committed should
-        be folded. Returns ``(k, last_epoch)`` of the new snapshot."""
-        prev = self.latest(spark)
-        if prev is None:
-            k, after = 0, -1
-            base = seed(stored)
-            folded = spark.createDataFrame([], "batch_id bigint, attempt int")
+    ) -> Version:
+        """Fold the epochs after the latest version, up to ``up_to_epoch``
+        (default: every committed one), and publish the next. ``stored`` are the
+        counters to begin with."""
+        base = self.latest(spark) or Version()
+        newest = log.last_epoch(spark, base.last_epoch) if up_to_epoch is None else max(up_to_epoch, base.last_epoch)
+        run, batches = uuid.uuid4().hex, base.batches
+        if newest > base.last_epoch:
+            counted, started = self._new_increments(spark, log, base, newest)
+            # Kept, because they tell which dates to rewrite before they are folded.
+            increments = checkpointed(ctr.with_bucket_date(with_clock(counted, flushes)))
+            before = self._parts(spark, self._touched(base, increments, "bucket_date"), SNAPSHOT_SCHEMA) if base.number else seed(stored)
+            table = fold(before, increments).select(*SNAPSHOT_COLUMNS)
+            batches = self._with_batches(spark, batches, started, run)
+        elif base.number:
+            return self._publish(spark, Version(base.number + 1, newest, base.parts, batches))
         else:
-            k, after = prev
-            base = self._counters(spark, k)
-            folded = spark.read.parquet(self._path(k, "batches"))
-        if up_to_epoch is None:
-            up_to_epoch = log.read_epochs(spark).agg(F.max("epoch")).first()[0]
-        up_to_epoch = after if up_to_epoch is None else max(int(up_to_epoch), after)
-        counted, kept = self._new_increments(spark, log, after, up_to_epoch, folded)
-        snapshot = fold(base, with_clock(counted, flushes)).select(*SNAPSHOT_COLUMNS)
-        nxt = k + 1
-        dated = ctr.with_bucket_date(snapshot).hint("rebalance", F.col("bucket_date"))
-        dated.write.mode("errorifexists").partitionBy("bucket_date").parquet(self._path(nxt, "counters"))
-        folded.unionByName(kept).write.mode("errorifexists").parquet(self._path(nxt, "batches"))
-        # The meta folder is written last: a snapshot without it is ignored.
-        spark.createDataFrame([(nxt, int(up_to_epoch))], META_SCHEMA).write.mode("errorifexists").parquet(
-            self._path(nxt, "meta")
-        )
-        return nxt, int(up_to_epoch)
-
-    def _counters(self, spark: SparkSession, k: int) -> DataFrame:
-        return spark.read.schema(SNAPSHOT_SCHEMA).parquet(self._path(k, "counters"))
+            table = seed(stored)
+        parts = base.parts | self._write_dates(spark, ctr.with_bucket_date(table), "bucket_date", posixpath.join("counters", run))
+        return self._publish(spark, Version(base.number + 1, newest, parts, batches))
 
     def live_table(self, spark: SparkSession, log: IncrementLog, flushes: DataFrame) -> DataFrame:
-        """The counter table as of now: the newest snapshot plus every epoch
+        """The counter table as of now: the newest version plus every epoch
         committed since."""
-        prev = self.latest(spark)
-        if prev is None:
-            raise ValueError(f"no snapshot under {self.root}")
-        folded = spark.read.parquet(self._path(prev[0], "batches"))
-        newest = log.read_epochs(spark).agg(F.max("epoch")).first()[0]
-        newest = prev[1] if newest is None else newest
-        counted, _ = self._new_increments(spark, log, prev[1], newest, folded)
-        return public(fold(self._counters(spark, prev[0]), with_clock(counted, flushes)))
-
-    def version(self, spark: SparkSession, k: int) -> DataFrame:
-        """The counter table of snapshot ``k``."""
-        return public(self._counters(spark, k))
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The counter table of the newest snapshot."""
-        prev = self.latest(spark)
-        if prev is None:
-            raise ValueError(f"no snapshot under {self.root}")
-        return self.version(spark, prev[0])
+        base = self._required(spark)
+        counted, _ = self._new_increments(spark, log, base, log.last_epoch(spark, base.last_epoch))
+        return public(fold(self._parts(spark, base.parts.values(), SNAPSHOT_SCHEMA), with_clock(counted, flushes)))
+
+    def table(self, spark: SparkSession, version: Version | None = None) -> DataFrame:
+        """The counter table of a version, by default the newest."""
+        version = version or self._required(spark)
+        return public(self._parts(spark, version.parts.values(), SNAPSHOT_SCHEMA))
+
+    def changes(self, spark: SparkSession, version: Version | None = None) -> DataFrame:
+        """The counters that a version changed: ``row_key``, ``bucket``, ``type``,
+        ``count_before`` (null for a new one) and ``count_after``. Only the dates
+        that it rewrote are read."""
+        version = version or self._required(spark)
+        base = self.version(spark, version.number - 1) if version.number > 1 else Version()
+        new = [date for date, path in version.parts.items() if base.parts.get(date) != path]
+        before = self._parts(spark, [base.parts[date] for date in new if date in base.parts], SNAPSHOT_SCHEMA)
+        after = self._parts(spark, [version.parts[date] for date in new], SNAPSHOT_SCHEMA)
+        before = before.select("row_key", F.col("event_count").alias("count_before"))
+        changed = after.withColumnRenamed("event_count", "count_after").join(before, "row_key", "left")
+        changed = changed.where("count_before is null or count_before <> count_after")
+        return changed.select("row_key", "bucket", "type", "count_before", "count_after")

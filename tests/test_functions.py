@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def test_parse_utc_stamp_round_trip(spark):
     assert got[1:] == [None, None, None, None]
 
 
-# Payloads made up for the test: a good and a bad message, then edge cases.
+# A good and a bad message in the documented form, then edge cases made up for the test.
 GOOD = '{"timestamp": "2015-06-05T12:54:43.064528", "type": "Green", "id": "4ec80fb1-0963-4e35-8f54-ce760499d974"}'
 BAD = '{"timestamp": "not-a-valid-timestamp", "type": "Green", "id": "4ec80fb1-0963-4e35-8f54-ce760499d974"}'
 
@@ -131,17 +132,16 @@ def test_json_decoding(spark):
         assert r.json_object == is_object, PAYLOADS[i][0]
 
 
-def test_decoding_keeps_one_text_parse_in_the_plan(spark):
+def test_a_message_is_parsed_again_only_if_need_be(spark):
     df = spark.createDataFrame([(GOOD,)], "value string")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         ev.valid_events(df.withColumn("publish_ts", F.current_timestamp())).explain(mode="extended")
     text = out.getvalue()
     plan = text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]
-    text_parses = plan.count("from_json(StructField(id,StringType")
-    kind_parses = plan.count("from_json(StructField(id,VariantType")
-    assert text_parses == 1
-    assert kind_parses == 1
+    parses = re.findall(r"(THEN )?from_json\(StructField\(id,(String|Variant)Type", plan)
+    # One for every message; for rewritten numbers and for structured values another, each behind a condition.
+    assert sorted(parses) == [("", "String"), ("THEN ", "String"), ("THEN ", "Variant")]
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 

@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 
 import brute_force as B
+from eventtally.operators import counters as ctr
 from eventtally.plans import jobs
+from eventtally.sources import tables
 
 UTC = dt.timezone.utc
 FOLDERS = ["sf0.001", "odd"]
@@ -219,6 +221,17 @@ def test_counter_get(spark, case):
     same(got, exp)
 
 
+def test_lookup_aggregates_requested_cells_only(spark, case):
+    folder, _ = case
+    cells = tables.read_counter_cells(spark, folder)
+    requests = tables.read_counter_requests(spark, folder)
+    asked = {f"{r.bucket}:{r.type}" for r in requests.collect()}
+    near = ctr.requested_cells(cells, requests)
+    assert {r.row_key for r in near.collect()} == {r.row_key for r in cells.collect()} & asked
+    plan = ctr.import_counters(near)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [row_key") < plan.index("Join LeftSemi")
+
+
 def test_counter_merge_and_put(spark, case):
     folder, m = case
     good, _ = m.stored_counters()
@@ -390,8 +403,6 @@ def test_single_counter_lookup_prunes_to_one_date(spark, data_root):
     import contextlib
     import io
 
-    from eventtally.operators import counters as ctr
-
     folder = os.path.join(data_root, "sf0.001")
     table = jobs.backfill_counts(spark, folder)
     row = table.orderBy("row_key").first()

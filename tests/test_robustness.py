@@ -1,5 +1,6 @@
 """Number texts, empty tables, odd bytes, and streams in many micro-batches."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from eventtally.plans import jobs
 from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream
 from eventtally.streaming.increment_log import IncrementLog
+from eventtally.streaming.jobs import count_stream
 from eventtally.streaming.snapshots import SnapshotStore
-from eventtally.streaming.jobs import arrival_windows, count_stream
+from eventtally.streaming.windows import ArrivalWindows
 
 
 @pytest.mark.parametrize("number", ["1e3", "1.50", "-0", "0.10", "0", "12345678901234567890123", "-7", "1E+400"])
@@ -23,21 +25,27 @@ def test_numbers_keep_their_text(spark, number):
     assert (row.id, row.timestamp_text, row.type) == (number, '1.50 " 2', number)
 
 
-def test_windows_lose_nothing_in_many_micro_batches(spark, data_root, tmp_path):
+def test_each_window_is_given_out_once_when_it_has_closed(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
     table = pq.read_table(os.path.join(folder, "event_messages.parquet"))
     flushes = pq.read_table(os.path.join(folder, "flushes.parquet"))
     table = table.join(flushes, ["batch_id", "attempt"]).sort_by("flush_ts").drop(["flush_ts"])
     inbox = tmp_path / "event_messages.parquet"
     inbox.mkdir()
-    size = -(-table.num_rows // 10)
-    for i in range(10):
-        pq.write_table(table.slice(i * size, size), inbox / f"part-{i:02d}.parquet")
-    log = IncrementLog(str(tmp_path / "log"))
-    count_stream(read_message_stream(spark, str(tmp_path), max_files_per_trigger=1), log, str(tmp_path / "checkpoint"))
-    total = sum(r.event_count for r in arrival_windows(spark, log).collect())
-    assert total > 20_000
-    assert total == sum(r.event_count for r in jobs.count_by_type(spark, folder).collect())
+    log, windows = IncrementLog(str(tmp_path / "log")), ArrivalWindows(str(tmp_path / "windows"))
+    wait, size, given = dt.timedelta(days=6), -(-table.num_rows // 4), []
+    for i in range(4):
+        part = table.slice(i * size, size)
+        pq.write_table(part, inbox / f"part-{i:02d}.parquet")
+        count_stream(read_message_stream(spark, str(tmp_path)), log, str(tmp_path / "checkpoint"))
+        closed = windows.advance(spark, log, wait).collect()
+        newest = max(part["publish_ts"].to_pylist()).replace(tzinfo=None)
+        assert all(r.window_end <= newest - wait for r in closed)
+        given += closed
+    assert given and windows.advance(spark, log, wait).collect() == []
+    given += windows.advance(spark, log, wait, finished=True).collect()
+    assert len({(r.window_start, r.bucket, r.type) for r in given}) == len(given) == windows.closed(spark).count()
+    assert sum(r.event_count for r in given) == sum(r.event_count for r in jobs.count_by_type(spark, folder).collect())
 
 
 def test_live_table_is_snapshot_and_newer_epochs(spark, data_root, tmp_path):

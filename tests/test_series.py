@@ -8,7 +8,7 @@ import pytest
 
 from eventtally.operators.counters import import_counters
 from eventtally.operators.series import hourly
-from eventtally.plans import jobs
+from eventtally.plans import daily, jobs
 from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream, topic_messages
 from eventtally.streaming.counting_job import CountingJob
@@ -83,7 +83,36 @@ def test_job_goes_on_where_it_stopped(spark, folder, final, tmp_path):
     assert {r.row_key: r.event_count for r in job.table(spark).collect()} == {k: r.event_count for k, r in final.items()}
 
 
+def test_named_jobs_go_on_and_replace_their_output(spark, folder, final, tmp_path):
+    data, counts = str(tmp_path), {k: r.event_count for k, r in final.items()}
+    for name in ("flushes", "counter_cells"):
+        tables.read_table(spark, folder, name).write.parquet(tables.table_path(data, name))
+    messages = tables.read_event_messages(spark, folder)
+    inbox = tables.table_path(data, "event_messages")
+    for part in (0, 1):
+        messages.where(f"pmod(batch_id, 2) = {part}").write.mode("append").parquet(inbox)
+        streamed, backfilled, hours = (job(spark, data) for job in (jobs.streaming_counts, jobs.backfill_counts, jobs.hourly_counters))
+        segments = jobs.increment_log_upkeep(spark, data).collect()
+    assert {r.row_key: r.event_count for r in streamed.collect()} == counts == {r.row_key: r.event_count for r in backfilled.collect()}
+    assert sum(r.event_count for r in hours.collect()) == sum(counts.values())
+    expected = defaultdict(lambda: [0, set(), set()])
+    for r in jobs.batch_increments(spark, folder).collect():
+        held = expected[r.clock and r.clock.date(), f"{r.bucket}:{r.type}"]
+        held[0] += r.event_count
+        held[1].add(r.batch_id)
+        held[2] |= {r.clock} - {None}
+    found = {(r.segment_date, r.row_key): (r.event_count, r.n_batches, r.first_clock, r.last_clock) for r in segments}
+    assert found == {k: (n, len(b), min(c, default=None), max(c, default=None)) for k, (n, b, c) in expected.items()}
+
+
 def test_topic_records_of_bytes(spark):
     # Made-up records, one of them not UTF-8.
     records = spark.createDataFrame([(b'{"id": "1"}',), (b"\xff",), (None,)], "value binary")
     assert [r.value for r in topic_messages(records).collect()][::2] == ['{"id": "1"}', None]
+
+
+def test_daily_runs_add_up_to_the_table(spark, folder, final):
+    steps = daily.counter_table_growth(spark, folder).orderBy("step").collect()
+    assert sum(r.message_rows for r in steps) == tables.read_event_messages(spark, folder).count()
+    assert sum(r.added_events for r in steps) == sum(r.event_count for r in jobs.count_by_type(spark, folder).collect())
+    assert steps[-1].counter_rows == len(final) and all(r.seconds > 0 for r in steps)

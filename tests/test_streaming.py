@@ -42,7 +42,6 @@ def _counts(table):
 
 def test_late_event_still_counts_in_its_bucket(spark, tmp_path):
     log = IncrementLog(str(tmp_path / "log"))
-    log.initialize(spark)
     arrive = dt.datetime(2024, 1, 1, 12, 10, tzinfo=UTC)
     epochs = [
         ["2024-01-01T12:00:10.000000", "2024-01-01T12:00:20.000000"],
@@ -80,7 +79,6 @@ def test_sink_sequence_keeps_creation_and_ignores_replays(spark, tmp_path):
         [(0, 1, t0), (1, 1, t1), (1, 2, t1 + dt.timedelta(minutes=5))], "batch_id bigint, attempt int, flush_ts timestamp"
     )
     log = IncrementLog(str(tmp_path / "log"))
-    log.initialize(spark)
     log.commit(_frame(spark, batch0), 0)
 
     def table():
@@ -159,12 +157,12 @@ def test_stream_resumes_after_a_stop_without_loss_or_double_count(spark, data_ro
     for f in files[:2]:
         os.link(staged / f, inbox / f)
     run()
-    first_epochs = len([p for p in os.listdir(log.folder) if p.startswith("epoch=")])
+    first_epochs = log.last_epoch(spark)
     for f in files[2:]:
         os.link(staged / f, inbox / f)
     run()
     run()
-    assert len([p for p in os.listdir(log.folder) if p.startswith("epoch=")]) == first_epochs + 2
+    assert log.last_epoch(spark) == first_epochs + 2
 
     m = B.Model(folder)
     stored = ctr.import_counters(spark.read.parquet(os.path.join(folder, "counter_cells.parquet")))
@@ -224,17 +222,17 @@ def test_compacting_in_steps_equals_one_fold(spark, data_root, tmp_path):
     for f in files[:2]:
         os.link(staged / f, inbox / f)
     run()
-    assert store.compact(spark, log, flushes, stored)[0] == 1
+    assert store.compact(spark, log, flushes, stored).number == 1
     for f in files[2:]:
         os.link(staged / f, inbox / f)
     run()
-    k, last_epoch = store.compact(spark, log, flushes, stored)
-    assert k == 2 and last_epoch >= 3
+    version = store.compact(spark, log, flushes, stored)
+    assert version.number == 2 and version.last_epoch >= 3
     # A replay, made up for the test from real rows: an already folded batch
     # arrives again as attempt 2 after the compaction.
     first_batch = spark.read.parquet(str(staged / files[0])).where("attempt = 1").limit(50)
     replay = first_batch.selectExpr("message_id", "batch_id", "2 AS attempt", "publish_ts", "value")
-    log.commit(replay, last_epoch + 1)
+    log.commit(replay, version.last_epoch + 1)
     store.compact(spark, log, flushes, stored)
 
     m = B.Model(folder)
