@@ -65,10 +65,13 @@ def language_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``quality_score``, learned from the labels given."""
-    docs = docs.withColumn("size_class", F.floor(F.log2(F.col("n_chars") + 1)))
-    labelled = docs.select("doc_id", "text", "size_class").join(labels.select("doc_id", "quality"), "doc_id")
-    model = quality.fit(labelled, metadata=("size_class",))
-    return quality.with_quality(docs, model, metadata=("size_class",)).drop("size_class")
+    size = "size_class"
+    while size in docs.columns:
+        size = f"_{size}"
+    docs = docs.withColumn(size, F.floor(F.log2(F.col("n_chars") + 1)))
+    labelled = docs.select("doc_id", "text", size).join(labels.select("doc_id", "quality"), "doc_id")
+    model = quality.fit(labelled, metadata=(size,))
+    return quality.with_quality(docs, model, metadata=(size,)).drop(size)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
