@@ -5,7 +5,8 @@ that follow exact counts of its documents and the one that keeps the line.
 Sharded cuckoo filters hold the keys of the repeated lines. They spare all other
 lines the exact join: most lines of a corpus are unique. Adding or deleting
 documents changes the references, the counts of the lines touched, and the
-filters where a line has become repeated or stopped being so.
+filters where a line has become repeated or stopped being so. Filters that run
+out of room are made anew from the counts, with more shards.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from eventtally.workspace import checkpointed, new_run_folder
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 KEYS_PER_SHARD = 1_000_000
-MAX_FILTER_BYTES = 64 << 20
+MAX_FILTER_BYTES = 64 << 20  # filters beyond this stay apart, by shard
+SALTS = 16  # parts of a shard's references, as one line may be in very many documents
 SLICE_ROWS = 256  # documents whose lines a Python worker holds at a time
 _SPACE = b" \t\n\x0b\x0c\r"
 _KEPT = T.StructType(
@@ -95,6 +97,33 @@ def references(docs: DataFrame, id: str, text: str, min_chars: int, filters: Bro
     return found.select("document", F.explode("keys").alias("key"))
 
 
+def _passing_by_shard(refs: DataFrame, filters: DataFrame, n_shards: int) -> DataFrame:
+    """The references whose keys pass the filter of their shard. The references
+    of a shard arrive behind its filter, so a task holds one filter at a time."""
+    columns = "document", "key"
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    hashed = refs.select(*columns, F.xxhash64("key").alias("hash"), F.pmod(F.xxhash64("document"), F.lit(SALTS)).cast("int").alias("salt"))
+    hashed = hashed.withColumn("shard", F.pmod("hash", F.lit(n_shards)).cast("int"))
+    both = filters.select("*", salts.alias("salt")).unionByName(hashed, allowMissingColumns=True)
+    both = both.repartition("shard", "salt").sortWithinPartitions("shard", "salt", F.col("tags").isNull())
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = CuckooFilter(0)
+        for batch in batches:
+            tags, full = batch["tags"], batch["full"]
+            heads = np.flatnonzero(tags.is_valid().to_numpy(zero_copy_only=False))
+            hashes = batch["hash"].fill_null(0).to_numpy().view(np.uint64)
+            found = np.zeros(len(batch), dtype=bool)
+            # A shard without a filter has no repeated lines: any answer will do.
+            for lo, hi in zip([-1, *heads], [*heads, len(batch)]):
+                if lo >= 0:
+                    members = _loaded(tags[lo].as_py(), full[lo].as_py())
+                found[lo + 1 : hi] = members.contains(hashes[lo + 1 : hi])
+            yield batch.select(columns).filter(pa.array(found))
+
+    return both.mapInArrow(passing, refs.select(*columns).schema)
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """References of lines to documents, their counts, and the filters."""
@@ -112,10 +141,14 @@ class LineIndex:
     ) -> LineIndex:
         """The index of a first set of documents."""
         refs = _stored(references(docs, id, text, min_chars))
-        counts = _stored(_count(refs))
+        return cls._with_new_filters(refs, _stored(_count(refs)), min_chars, min_documents)
+
+    @classmethod
+    def _with_new_filters(cls, refs: DataFrame, counts: DataFrame, min_chars: int, min_documents: int) -> LineIndex:
+        """An index whose filters have room for twice the lines repeated now."""
         repeated = counts.where(F.col("n") >= min_documents)
         n_shards = -(-repeated.count() // KEYS_PER_SHARD) or 1
-        none = docs.sparkSession.createDataFrame([], _FILTERS)
+        none = refs.sparkSession.createDataFrame([], _FILTERS)
         filters = _changed(none, repeated.withColumn("added", F.lit(True)), n_shards)
         return cls(refs, counts, checkpointed(filters), n_shards, min_chars, min_documents)
 
@@ -139,20 +172,24 @@ class LineIndex:
         now = counts.where(many).select("key", F.lit(True).alias("now"))
         changes = was.join(now, "key", "full").where("was is null or now is null").select("key", F.col("was").isNull().alias("added"))
         filters = checkpointed(_changed(self.filters, changes, self.n_shards))
+        if not filters.where("full").isEmpty():
+            return self._with_new_filters(refs, counts, self.min_chars, self.min_documents)
         return LineIndex(refs, counts, filters, self.n_shards, self.min_chars, self.min_documents)
 
-    def broadcast_filters(self) -> Broadcast | None:
-        """The filters for every executor. Filters too large for that are left
-        out: the exact join needs none."""
+    def candidates(self, docs: DataFrame, id: str, text: str) -> DataFrame:
+        """References of documents to lines that may be repeated. Small filters
+        go to every executor and are asked where the lines are read."""
         size = self.filters.agg(F.sum(F.octet_length("tags"))).first()[0] or 0
         if size > MAX_FILTER_BYTES:
-            return None
+            return _passing_by_shard(references(docs, id, text, self.min_chars), self.filters, self.n_shards)
         shards = {r.shard: _loaded(r.tags, r.full) for r in self.filters.collect()}
-        return self.filters.sparkSession.sparkContext.broadcast(Filters(shards, self.n_shards))
+        filters = docs.sparkSession.sparkContext.broadcast(Filters(shards, self.n_shards))
+        return references(docs, id, text, self.min_chars, filters)
 
 
 def _count(refs: DataFrame) -> DataFrame:
-    return refs.groupBy("key").agg(F.count("*").alias("n"), F.max("document.id").alias("last"))
+    """Rows that repeat a document, by id and text, count once."""
+    return refs.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("document.id").alias("last"))
 
 
 def _loaded(tags: bytes, full: bool) -> CuckooFilter:
@@ -185,7 +222,7 @@ def drop_repeated(docs: DataFrame, index: LineIndex, id: str = "doc_id", text: s
     A line that enough indexed documents hold stays only in the one with the
     largest id. A null text has one empty line and stays null. Documents
     without an id keep a repeated line only if no holder has one. Rows that
-    repeat id and text are treated alike. A column of the same name is replaced,
+    repeat id and text are one document and are treated alike. A column of the same name is replaced,
     all others are kept.
     """
     min_chars = index.min_chars
@@ -209,7 +246,7 @@ def drop_repeated(docs: DataFrame, index: LineIndex, id: str = "doc_id", text: s
                 yield without(texts.slice(lo, SLICE_ROWS), dropped.slice(lo, SLICE_ROWS))
 
     repeated = index.counts.where(F.col("n") >= index.min_documents)
-    refs = references(docs, id, text, index.min_chars, index.broadcast_filters()).join(repeated, "key")
+    refs = index.candidates(docs, id, text).join(repeated, "key")
     dropped = refs.where(~F.col("document.id").eqNullSafe(F.col("last")))
     dropped = dropped.groupBy(F.col("document").alias("_of")).agg(F.collect_set("key").alias("_dropped"))
     docs = docs.withColumn("_document", _document(id, text))

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from eventtally.llm import lines
 from eventtally.llm.cuckoo import CuckooFilter
 from eventtally.llm.lines import LineIndex, drop_repeated
 
@@ -51,6 +52,36 @@ def test_drops_lines_and_takes_it_back(spark):
     assert result(frame(rest), index.delete(frame([d for d in DOCS if d[0] in (3, 7)]))) == expected(rest)
 
 
+def test_repeated_rows_are_one_document(spark):
+    docs = [(1, SHARED), (1, SHARED), (2, SHARED)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    index = LineIndex.of(frame(docs))
+    assert result(frame(docs), index) == {1: (1, 0, SHARED), 2: (1, 0, SHARED)}
+    index = index.add(frame([(2, SHARED), (3, SHARED)]))
+    assert result(frame(docs), index) == {1: (1, 1, ""), 2: (1, 1, "")}
+
+
+def test_filters_too_large_to_send_are_used_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(lines, "MAX_FILTER_BYTES", 0)
+    monkeypatch.setattr(lines, "KEYS_PER_SHARD", 7)
+    docs = DOCS + [(10 + i, "\n".join(f"a line that stands in several documents {j}" for j in range(i, i + 30))) for i in range(20)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    index = LineIndex.of(frame)
+    assert index.n_shards > 3 and index.filters.count() > 3
+    assert result(frame, index) == expected(docs)
+    unique = spark.createDataFrame([(99, "\n".join(f"a line that stands in no other document {j}" for j in range(500)))], "doc_id long, text string")
+    assert index.candidates(unique, "doc_id", "text").count() < 50
+
+
+def test_filters_grow(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    many = "\n".join(f"a line that comes with the later documents {j}" for j in range(9000))
+    docs = DOCS + [(i, many) for i in (20, 21, 22)]
+    index = LineIndex.of(frame(DOCS)).add(frame(docs[len(DOCS) :]))
+    assert index.filters.where("full").isEmpty()
+    assert result(frame(docs), index) == expected(docs)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated(none, LineIndex.of(none)).collect() == []
