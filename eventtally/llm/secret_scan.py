@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.llm.expressions import let
+from eventtally.llm.expressions import let, running
 
 #: Kinds of spans in the order that breaks ties, with the pattern of each and
 #: the group that holds the secret itself.
@@ -30,7 +30,9 @@ MIN_ASSIGNED = 8
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9_]{4,}"
 MIN_RATIO = 0.5  # mean log-likelihood ratio of a character, in nats
+MAX_PAIR_RATIO = 2.0  # no single pair, such as a rare underscore, decides alone
 TRAINING_DOCS = 20_000
+_FAR = (1 << 31) - 1  # beyond the end of any text
 _FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -38,21 +40,22 @@ def matches(text: Column, pattern: str, group: int, kind: int) -> Column:
     """All matches from left to right, with their place in characters and the
     text of ``group``. What lies between the matches gives their places."""
     regex = F.lit(pattern)
+    length = lambda of: F.coalesce(F.char_length(of), F.lit(0))
+
+    def spans(parts: Column) -> Column:
+        def span(part: Column, end: Column) -> Column:
+            start = end - length(part["whole"])
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
+
+        ends = running(F.transform(parts, lambda p: length(p["before"]) + length(p["whole"])), lambda a, b: a + b)
+        return F.filter(F.zip_with(parts, ends, span), lambda s: s["value"].isNotNull())
+
     parts = F.arrays_zip(
         F.split(text, pattern).alias("before"),
         F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
     )
-
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.char_length(part["before"])
-        end = start + F.char_length(F.coalesce(part["whole"], F.lit("")))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).cast(_FOUND).alias("spans"))
-
-    none = F.array().cast(_FOUND)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda found: found["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(none)
+    return F.when(text.rlike(pattern), let(parts, spans).cast(_FOUND)).otherwise(F.array().cast(_FOUND))
 
 
 def known_secrets(text: Column) -> Column:
@@ -96,7 +99,8 @@ def fit(strings: DataFrame) -> list[float]:
     def log_likelihood(kind: bool, pair: int) -> float:
         return math.log((seen[kind][pair] + 1) / (total[kind][pair // 128] + 64))
 
-    return [round(log_likelihood(True, p) - log_likelihood(False, p), 4) for p in range(128 * 128)]
+    ratio = lambda pair: log_likelihood(True, pair) - log_likelihood(False, pair)
+    return [round(min(max(ratio(pair), -MAX_PAIR_RATIO), MAX_PAIR_RATIO), 4) for pair in range(128 * 128)]
 
 
 def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text", column: str = "secrets") -> DataFrame:
@@ -114,10 +118,21 @@ def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text", colum
         score = F.aggregate(_pairs(span["value"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
         return score >= MIN_RATIO * (F.char_length(span["value"]) - 1)
 
+    def apart_or_known(spans: Column) -> Column:
+        """Leaves out random-looking strings that a known form overlaps: one
+        before them in the sorted spans that ends late, or one after them that
+        starts early."""
+        is_known = lambda s: s["kind"] < len(PATTERNS)
+        ends = running(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), F.greatest)
+        room = F.transform(F.reverse(spans), lambda s: F.when(is_known(s), _FAR - s["start"]).otherwise(0))
+        both = F.arrays_zip(ends.alias("end"), F.reverse(running(room, F.greatest)).alias("room"))
+        apart = lambda s, other: (other["end"] <= s["start"]) & (_FAR - other["room"] >= s["end"])
+        return let(both, lambda others: F.filter(spans, lambda s, i: is_known(s) | apart(s, F.get(others, i))))
+
     def all_spans(known: Column) -> Column:
-        apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        strings = matches(body, STRING, 0, len(PATTERNS))
-        return F.array_sort(F.concat(known, F.filter(strings, lambda s: looks_random(s) & apart(s))))
+        strings = F.filter(matches(body, STRING, 0, len(PATTERNS)), looks_random)
+        merged = let(F.array_sort(F.concat(known, strings)), apart_or_known)
+        return F.when(F.size(strings) > 0, merged).otherwise(F.array_sort(known))
 
     body = F.coalesce(F.col(text), F.lit(""))
     return docs.withColumn(column, let(known_secrets(body), all_spans))
