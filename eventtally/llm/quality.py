@@ -163,8 +163,10 @@ def fit(
     total = known.count()
     if total > max_rows:
         bound = int((1 << 32) * max_rows / total)
-        known = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 32)) < bound).limit(max_rows)
-    sample = known.select(F.col(label).alias("label"), features(F.col(text).cast("binary"), *_metadata(metadata)).alias("x"))
+        known = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 32)) < bound)
+    sample = known.select(F.col(label).alias("label"), features(F.col(text).cast("binary"), *_metadata(metadata)).alias("x"), F.xxhash64(text).alias("hash"))
+    if total > max_rows:
+        sample = sample.orderBy(F.pmod("hash", F.lit(1 << 32)), "label", "x").limit(max_rows)
     rows = sample.toArrow()
     x = rows["x"].combine_chunks()
     x = x.chunk(0) if isinstance(x, pa.ChunkedArray) and x.num_chunks else x

@@ -23,6 +23,7 @@ RANGES_PER_SHARD = 128
 ROWS_PER_RANGE = 1_000_000
 DRAWS_PER_RANGE = 8
 ROW_BYTES = 8
+EDGE_SHIFT = 0.01  # how far a shard's edge may move to keep equal texts together
 _LOW = -(1 << 63)
 _ROOTS = "array<array<struct<key:bigint,sub:bigint>>>"
 Splitter = tuple[int, int]
@@ -74,7 +75,7 @@ def _cuts(splitters: list[Splitter], sizes: list[int], n_shards: int) -> list[in
         near = lambda among, at: min((among[j] for j in (at - 1, at) if 0 <= j < len(among)), key=off)
         any_cut = near(range(len(before)), bisect_left(before, k * share))
         edge = near(edges, bisect_left([before[i] for i in edges], k * share))
-        cuts.append(max(cuts[-1], edge if off(edge) <= off(any_cut) + share / 100 else any_cut))
+        cuts.append(max(cuts[-1], edge if off(edge) <= off(any_cut) + share * EDGE_SHIFT else any_cut))
     return cuts
 
 
@@ -84,13 +85,13 @@ def shard(
     """Add to each document a struct of ``shard`` (from 0) and ``slot``, its
     place in that shard, from 0 without gaps.
 
-    Shards hold nearly equal bytes. Equal texts share a shard unless they would
-    fill much of one. Null texts count as empty ones of their own; documents
+    Shards hold nearly equal bytes. Equal texts share a shard unless that would
+    move its edge by over EDGE_SHIFT of a shard. Null texts count as empty; documents
     without an id come in any order among equal texts. With fewer documents
     than shards some shards stay empty. A column of the same name is replaced,
     all others are kept.
     """
-    place = F.struct(F.xxhash64(text).alias("key"), F.xxhash64(id).alias("sub"))
+    place = F.struct(F.xxhash64(F.coalesce(text, F.lit(""))).alias("key"), F.xxhash64(id).alias("sub"))
     rows = docs.select(place.alias("place"), document_bytes(F.col(text)).alias("size"))
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     n_ranges = n_shards * max(RANGES_PER_SHARD, -(-count // (n_shards * ROWS_PER_RANGE)))

@@ -47,6 +47,28 @@ def test_shards(docs):
     assert len(rows) == len(DOCS) and sharding.shard(docs.limit(0)).collect() == []
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [None, "", *(f"text {i % 40} " * 20 for i in range(4000))]
+    rows = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3).collect()
+    places, sizes = {}, [0, 0, 0]
+    for r in rows:
+        places.setdefault(r.text or "", set()).add(r.place.shard)
+        sizes[r.place.shard] += len(r.text or "") + sharding.ROW_BYTES
+    assert len(places[""]) == 1
+    # Each edge between two shards cuts one group at most.
+    assert sum(len(shards) - 1 for shards in places.values()) <= 2
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes) / 3
+
+
+def test_quality_sample_does_not_depend_on_partitions(spark):
+    rows = [(i, f"word{i % 7} and text number {i}", i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = lambda parts: [
+        r.quality_score for r in quality.with_quality(docs, quality.fit(docs.repartition(parts), max_rows=50)).orderBy("doc_id").collect()
+    ]
+    assert scores(1) == scores(5)
+
+
 def test_fingerprints(docs):
     prints = docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f"))
     rows = {r.doc_id: r.f for r in prints.collect()}
