@@ -1,4 +1,4 @@
-"""Counters over longer ranges: hourly totals and gap-free minute series."""
+"""Counters over longer ranges: hourly totals, gap-free minute series and bursts."""
 
 from __future__ import annotations
 
@@ -42,3 +42,29 @@ def minute_series(per_minute: DataFrame, from_bucket: str, to_bucket: str, trail
     filled = grid.unionByName(near).groupBy("bucket", "type").agg(F.sum("event_count").alias("event_count"))
     trailing = Window.partitionBy("type").orderBy("bucket").rowsBetween(1 - trailing_minutes, 0)
     return filled.withColumn("hour_count", F.sum("event_count").over(trailing)).where(shown)
+
+
+def bursts(per_minute: DataFrame, min_events: int = 10, factor: int = 3, trailing_minutes: int = 60) -> DataFrame:
+    """Spans of minutes in which a type comes far more often than just before.
+
+    A minute is high if it has at least ``min_events`` events of the type and
+    more than ``factor`` times their mean over the ``trailing_minutes`` before
+    it, where minutes without events count as zero. High minutes without a gap
+    are one burst. ``per_minute`` has one row for each minute and type with
+    events, so a type's window holds minutes, not events.
+    """
+    day = F.datediff(F.substring("bucket", 1, 10).cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minute = day * 1440 + F.substring("bucket", 12, 2).cast("int") * 60 + F.substring("bucket", 15, 2).cast("int")
+    of_type = Window.partitionBy("type").orderBy("minute")
+    before = F.coalesce(F.sum("event_count").over(of_type.rangeBetween(-trailing_minutes, -1)), F.lit(0))
+    counts = per_minute.select("bucket", "type", "event_count", minute.alias("minute")).withColumn("before", before)
+    high = counts.where((F.col("event_count") >= min_events) & (F.col("event_count") * trailing_minutes > F.col("before") * factor))
+    # Minutes in a row keep the same distance to their rank.
+    spans = high.withColumn("span", F.col("minute") - F.row_number().over(of_type)).groupBy("type", "span")
+    return spans.agg(
+        F.min("bucket").alias("first_bucket"),
+        F.max("bucket").alias("last_bucket"),
+        F.count("*").alias("n_minutes"),
+        F.sum("event_count").alias("event_count"),
+        F.max("event_count").alias("peak_count"),
+    ).drop("span")

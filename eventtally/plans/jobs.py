@@ -104,6 +104,11 @@ def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.minute_series(checkpointed(count_by_type(spark, data_dir)), SERIES_FROM_BUCKET, SERIES_TO_BUCKET)
 
 
+def traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of minutes in which a type comes far more often than in the hour before."""
+    return series.bursts(count_by_type(spark, data_dir))
+
+
 def batch_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivery batch adds to each (bucket, type), with its clock."""
     return counts.batch_increments(_messages(spark, data_dir), tables.read_flushes(spark, data_dir))

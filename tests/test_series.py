@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from eventtally.operators.counters import import_counters
-from eventtally.operators.series import hourly
+from eventtally.operators.series import bursts, hourly
 from eventtally.plans import daily, jobs
 from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream, topic_messages
@@ -39,6 +39,42 @@ def test_minute_series_has_every_minute(spark, folder):
     assert {(r.bucket, r.type): (r.event_count, r.hour_count) for r in rows} == expected
 
 
+def plain_bursts(counted, min_events, factor):
+    by_type, out = defaultdict(dict), set()
+    for (bucket, type), n in counted.items():
+        by_type[type][dt.datetime.fromisoformat(bucket)] = n
+    minute, text = dt.timedelta(minutes=1), lambda t: t.isoformat(timespec="milliseconds")
+    for type, line in by_type.items():
+        before = lambda t: sum(line.get(t - k * minute, 0) for k in range(1, 61)) / 60
+        high = {t for t, n in line.items() if n >= min_events and n > factor * before(t)}
+        for first in (t for t in high if t - minute not in high):
+            last = first
+            while last + minute in high:
+                last += minute
+            inside = [line[t] for t in high if first <= t <= last]
+            out.add((type, text(first), text(last), len(inside), sum(inside), max(inside)))
+    return out
+
+
+def test_bursts_of_the_messages(spark, folder):
+    counted = {(r.bucket, r.type): r.event_count for r in jobs.count_by_type(spark, folder).collect()}
+    rows = [tuple(r) for r in jobs.traffic_bursts(spark, folder).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == plain_bursts(counted, 10, 3)
+
+
+def test_bursts_end_at_gaps_and_cross_midnight(spark, session_zone):
+    session_zone("America/New_York")  # clocks there skip an hour on 2026-03-08
+    start, counted = dt.datetime(2026, 3, 7, 23, 58), {}
+    for m, n in enumerate([4, 5, 9, 0, 7, 1, *[2] * 170, 9, 9, 9]):
+        if n:
+            counted[(start + dt.timedelta(minutes=m)).isoformat(timespec="milliseconds"), "a"] = n
+            counted[(start + dt.timedelta(minutes=m)).isoformat(timespec="milliseconds"), "A "] = 1
+    rows = spark.createDataFrame([(b, t, n) for (b, t), n in counted.items()], "bucket string, type string, event_count bigint")
+    found = [tuple(r) for r in bursts(rows, min_events=4).collect()]
+    assert len(found) == 3 and set(found) == plain_bursts(counted, 4, 3)
+    assert bursts(rows.limit(0)).collect() == []
+
+
 def test_hourly_counters_sum_the_table(spark, folder, final):
     expected = defaultdict(int)
     for r in final.values():
