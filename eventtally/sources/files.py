@@ -42,3 +42,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if files.exists(at) or not files.rename(draft, at):
         raise FileExistsError(path)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file to a new place in the same file system, where readers see it
+    whole or not at all."""
+    files, at = _located(spark, path)
+    _, to = _located(spark, target)
+    files.mkdirs(to.getParent())
+    if files.exists(to) or not files.rename(at, to):
+        raise FileExistsError(target)

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventtally.operators.counters import import_counters
 from eventtally.operators.series import bursts, hourly
@@ -12,6 +14,7 @@ from eventtally.plans import daily, jobs
 from eventtally.sources import tables
 from eventtally.sources.stream import read_message_stream, topic_messages
 from eventtally.streaming.counting_job import CountingJob
+from eventtally.workspace import work_root
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -152,3 +155,35 @@ def test_daily_runs_add_up_to_the_table(spark, folder, final):
     assert sum(r.message_rows for r in steps) == tables.read_event_messages(spark, folder).count()
     assert sum(r.added_events for r in steps) == sum(r.event_count for r in jobs.count_by_type(spark, folder).collect())
     assert steps[-1].counter_rows == len(final) and all(r.seconds > 0 for r in steps)
+
+
+@pytest.fixture(scope="module")
+def busy_day(spark, tmp_path_factory):
+    """Made-up messages: a day of 10 MB, one of a few rows, and a batch without a clock."""
+    data = str(tmp_path_factory.mktemp("busy_day"))
+    batch = F.when(F.col("id") < 150_000, 1).when(F.col("id") < 150_010, 2).otherwise(3).cast("bigint")
+    value = F.format_string('{"id": "%s", "timestamp": "2026-05-04T10:00:00", "type": "a"}', F.sha2(F.col("id").cast("string"), 256))
+    at = F.lit("2026-05-04 10:00:00").cast("timestamp")
+    rows = spark.range(150_015).select(F.col("id").alias("message_id"), batch.alias("batch_id"), F.lit(1).alias("attempt"), at.alias("publish_ts"), value.alias("value"))
+    rows.write.parquet(tables.table_path(data, "event_messages"))
+    clocks = [(1, 1, dt.datetime(2026, 5, 5, 12)), (2, 1, dt.datetime(2026, 5, 4, 12))]
+    spark.createDataFrame(clocks, tables.FLUSHES_SCHEMA).write.parquet(tables.table_path(data, "flushes"))
+    spark.createDataFrame([], tables.COUNTER_CELLS_SCHEMA).write.parquet(tables.table_path(data, "counter_cells"))
+    return data
+
+
+def inbox_of(spark, job, data):
+    """The rows of a job, and the row groups of each file that reached its inbox."""
+    home = os.path.join(work_root(spark), job.__name__)
+    earlier = set(os.listdir(home)) if os.path.isdir(home) else set()
+    rows = job(spark, data).collect()
+    (run,) = set(os.listdir(home)) - earlier
+    inbox = os.path.join(home, run, "event_messages.parquet")
+    return rows, [pq.ParquetFile(os.path.join(inbox, name)).num_row_groups for name in os.listdir(inbox) if name.endswith(".parquet")]
+
+
+def test_many_tasks_can_read_a_busy_day(spark, busy_day):
+    rows, groups = inbox_of(spark, daily.scheduled_counts, busy_day)
+    days = [dt.date(2026, 5, 4), dt.date(2026, 5, 5), None]
+    assert {(r.run_date, r.count_before, r.count_after) for r in rows} == set(zip(days, (None, 10, 150_010), (10, 150_010, 150_015)))
+    assert sum(groups) > len(days)
