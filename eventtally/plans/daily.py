@@ -41,7 +41,9 @@ def _split_by_day(spark: SparkSession, data_dir: str, flushes: DataFrame, path:
         days = F.broadcast(days)
     dated = messages.join(days, "batch_id", "left").select(*messages.columns, "day")
     if one_file:
-        dated = dated.repartition("day")
+        # By number, so that no task gets two days while others have none.
+        number = F.coalesce(F.unix_date("day"), F.lit(-1))
+        dated = dated.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), number)
     else:
         dated = dated.hint("rebalance", F.col("day"))
     dated.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("day").parquet(path)

@@ -187,3 +187,9 @@ def test_many_tasks_can_read_a_busy_day(spark, busy_day):
     days = [dt.date(2026, 5, 4), dt.date(2026, 5, 5), None]
     assert {(r.run_date, r.count_before, r.count_after) for r in rows} == set(zip(days, (None, 10, 150_010), (10, 150_010, 150_015)))
     assert sum(groups) > len(days)
+
+
+def test_a_busy_day_is_one_file_of_many_row_groups(spark, busy_day):
+    rows, groups = inbox_of(spark, daily.counter_table_growth, busy_day)
+    assert [(r.step, r.message_rows, r.added_events, r.counter_rows) for r in rows] == [(1, 10, 10, 1), (2, 150_000, 150_000, 1), (3, 5, 5, 1)]
+    assert len(groups) == 3 and max(groups) > 1
